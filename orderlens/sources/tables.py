@@ -34,9 +34,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 class MarketTables:
     """Raw and validated tables of one folder; DataFrames are built lazily."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None, frames: dict[str, DataFrame] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        frames: dict[str, DataFrame] | None = None,
+        validated: bool = False,
+    ):
+        """Tables under `root` (or the given `frames`).
+
+        `validated` says the tables are already valid, as in a published
+        snapshot, so the key validation step is skipped.
+        """
         self.spark = spark
         self.root = root
+        self.validated = validated
         self._raw: dict[str, DataFrame] = dict(frames or {})
         self._valid: dict[str, DataFrame] = {}
 
@@ -56,7 +68,7 @@ class MarketTables:
         if name not in self._valid:
             key = schema.spec(name).key
             df = self.raw(name)
-            self._valid[name] = valid_rows(df, key) if key else df
+            self._valid[name] = valid_rows(df, key) if key and not self.validated else df
         return self._valid[name]
 
     # Short names for the validated tables most queries start from.
