@@ -3,6 +3,8 @@
 import importlib
 import pkgutil
 
+import orderlens.streaming
+
 import pytest
 
 import orderlens.plans
@@ -11,11 +13,12 @@ from tests.support import assert_same_rows, duck_rows
 
 
 def find_job(name):
-    for info in pkgutil.iter_modules(orderlens.plans.__path__):
-        module = importlib.import_module(f"orderlens.plans.{info.name}")
-        job = getattr(module, name, None)
-        if callable(job):
-            return job
+    for package in (orderlens.plans, orderlens.streaming):
+        for info in pkgutil.iter_modules(package.__path__):
+            module = importlib.import_module(f"{package.__name__}.{info.name}")
+            job = getattr(module, name, None)
+            if callable(job):
+                return job
     raise LookupError(name)
 
 
