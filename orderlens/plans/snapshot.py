@@ -41,6 +41,8 @@ from pyspark.sql.utils import AnalysisException
 from orderlens import schema
 from orderlens.operators.validity import key_not_null
 from orderlens.session import work_root
+from orderlens.sources.coercion import first_invalid, typed_columns
+from orderlens.sources.csv_dialect import read_csv_text
 from orderlens.sources.tables import read_table, table_path
 
 MARKER = "_published"
@@ -105,14 +107,37 @@ def _join(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
 
 
+def read_source(
+    spark: SparkSession, source: str, ts: schema.TableSpec, source_format: str, csv_pattern: str
+) -> tuple[DataFrame, DataFrame | None]:
+    """(typed rows, rows whose text failed to convert with a reason) of one source table."""
+    if source_format == "parquet":
+        return read_table(spark, source, ts.name), None
+    if source_format != "csv":
+        raise ValueError(f"unknown source format {source_format}")
+    text = read_csv_text(spark, _join(source, schema.csv_file_name(ts, csv_pattern)), ts)
+    judged = text.withColumn("_bad_value", first_invalid(ts))
+    good = judged.where(F.col("_bad_value").isNull()).select(*typed_columns(ts))
+    # Rows with an unconvertible value are quarantined as the text they came as.
+    rejected = judged.where(F.col("_bad_value").isNotNull()).select(
+        *ts.column_names, F.concat(F.lit("bad_value:"), F.col("_bad_value")).alias("reason")
+    )
+    return good, rejected
+
+
 def load_snapshot(
     spark: SparkSession,
     source: str,
     target: str,
     on_step: Callable[[str], None] | None = None,
+    source_format: str = "parquet",
+    csv_pattern: str = "{stem}.csv",
 ) -> DataFrame:
     """Load the tables under `source` into a new published version under `target`.
 
+    `source_format` is ``parquet`` (one ``<table>.parquet`` per table) or
+    ``csv`` (one file per table named by `csv_pattern`, read as text and
+    converted strictly; rows with unconvertible values are quarantined).
     Returns one row per table: rows_read, rows_loaded, rows_rejected.
     `on_step` is called with the name of each step before it runs (for
     progress reporting); an exception raised there stops the load before the
@@ -123,8 +148,12 @@ def load_snapshot(
     counts = []
     for ts in schema.ALL_TABLES:
         step(f"read:{ts.name}")
-        raw = read_table(spark, source, ts.name)
+        raw, unconvertible = read_source(spark, source, ts, source_format, csv_pattern)
         accepted, rejected = split_table(raw, ts)
+        if unconvertible is not None:
+            rejected = rejected.select(*[F.col(c).cast("string").alias(c) for c in ts.column_names], "reason").unionByName(
+                unconvertible
+            )
         step(f"write:{ts.name}")
         loaded, quarantined = Observation(f"loaded_{ts.name}"), Observation(f"rejected_{ts.name}")
         accepted.observe(loaded, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(
@@ -133,7 +162,8 @@ def load_snapshot(
         rejected.observe(quarantined, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(
             _join(version, QUARANTINE, ts.name)
         )
-        counts.append((ts.name, raw.count(), loaded.get["n"], quarantined.get["n"]))
+        read = raw.count() + (0 if unconvertible is None else quarantined_bad_values(unconvertible))
+        counts.append((ts.name, read, loaded.get["n"], quarantined.get["n"]))
     step("publish")
     report = spark.createDataFrame(counts, "table_name string, rows_read long, rows_loaded long, rows_rejected long")
     report.coalesce(1).write.mode("errorifexists").parquet(_join(version, "_load_report"))
@@ -145,6 +175,11 @@ def load_snapshot(
     return spark.read.parquet(_join(version, "_load_report"))
 
 
+def quarantined_bad_values(unconvertible: DataFrame) -> int:
+    """Number of source rows rejected for unconvertible values."""
+    return unconvertible.count()
+
+
 def latest_version(spark: SparkSession, target: str) -> str | None:
     """Folder of the newest published version under `target`, or None."""
     try:

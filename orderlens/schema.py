@@ -37,7 +37,7 @@ class TableSpec:
     name: str
     columns: tuple[Column, ...]
     key: tuple[str, ...] = field(default_factory=tuple)
-    csv_file: str = ""
+    csv_stem: str = ""
 
     @property
     def column_names(self) -> list[str]:
@@ -70,7 +70,7 @@ CUSTOMERS = TableSpec(
         _s("customer_state", STATE),
     ),
     ("customer_id",),
-    "olist_customers_dataset.csv",
+    "customers",
 )
 
 GEOLOCATION = TableSpec(
@@ -83,7 +83,7 @@ GEOLOCATION = TableSpec(
         _s("geolocation_state", STATE),
     ),
     (),
-    "olist_geolocation_dataset.csv",
+    "geolocation",
 )
 
 PRODUCTS = TableSpec(
@@ -100,7 +100,7 @@ PRODUCTS = TableSpec(
         Column("product_width_cm", T.IntegerType()),
     ),
     ("product_id",),
-    "olist_products_dataset.csv",
+    "products",
 )
 
 SELLERS = TableSpec(
@@ -112,7 +112,7 @@ SELLERS = TableSpec(
         _s("seller_state", STATE),
     ),
     ("seller_id",),
-    "olist_sellers_dataset.csv",
+    "sellers",
 )
 
 CATEGORY_TRANSLATION = TableSpec(
@@ -122,7 +122,7 @@ CATEGORY_TRANSLATION = TableSpec(
         _s("product_category_name_english", CITY),
     ),
     ("product_category_name",),
-    "product_category_name_translation.csv",
+    "product_category_name_translation",
 )
 
 ORDERS = TableSpec(
@@ -138,7 +138,7 @@ ORDERS = TableSpec(
         Column("order_estimated_delivery_date", TS),
     ),
     ("order_id",),
-    "olist_orders_dataset.csv",
+    "orders",
 )
 
 ORDER_ITEMS = TableSpec(
@@ -153,7 +153,7 @@ ORDER_ITEMS = TableSpec(
         Column("freight_value", MONEY),
     ),
     ("order_id", "order_item_id"),
-    "olist_order_items_dataset.csv",
+    "order_items",
 )
 
 ORDER_PAYMENTS = TableSpec(
@@ -166,7 +166,7 @@ ORDER_PAYMENTS = TableSpec(
         Column("payment_value", MONEY),
     ),
     ("order_id", "payment_sequential"),
-    "olist_order_payments_dataset.csv",
+    "order_payments",
 )
 
 ORDER_REVIEWS = TableSpec(
@@ -181,7 +181,7 @@ ORDER_REVIEWS = TableSpec(
         Column("review_answer_timestamp", TS),
     ),
     (),
-    "olist_order_reviews_dataset.csv",
+    "order_reviews",
 )
 
 # All nine tables, in the order the extract lists them.
@@ -207,3 +207,14 @@ EFFECTIVE_STATUSES: tuple[str, ...] = ("approved", "invoiced", "processing", "sh
 def spec(name: str) -> TableSpec:
     """Look a table spec up by table name."""
     return BY_NAME[name]
+
+
+# The translation table's CSV file carries no prefix or suffix in extracts.
+UNPATTERNED_STEMS = ("product_category_name_translation",)
+
+
+def csv_file_name(ts: TableSpec, pattern: str = "{stem}.csv") -> str:
+    """File name of a table in a CSV extract; `pattern` holds `{stem}`."""
+    if ts.csv_stem in UNPATTERNED_STEMS:
+        return f"{ts.csv_stem}.csv"
+    return pattern.format(stem=ts.csv_stem)

@@ -18,6 +18,7 @@ several files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from orderlens.schema import TableSpec
 
@@ -62,3 +63,18 @@ def read_csv(spark: SparkSession, path: str, spec: TableSpec, multiline: bool =
         .schema(spec.struct)
         .csv(path)
     )
+
+
+def read_csv_text(spark: SparkSession, path: str, spec: TableSpec, multiline: bool = True) -> DataFrame:
+    """Read CSV files of one table with every declared column as text (for strict coercion)."""
+    text_schema = T.StructType([T.StructField(c.name, T.StringType(), True) for c in spec.columns])
+    return (
+        spark.read.options(**_COMMON)
+        .option("multiLine", str(multiline).lower())
+        .option("mode", "FAILFAST")
+        .option("nullValue", NULL_SENTINEL)
+        .option("emptyValue", "")
+        .option("enforceSchema", "true")
+        .schema(text_schema)
+        .csv(path)
+    )
