@@ -6,48 +6,55 @@ and every inner run of blanks made one space.  Spark has no Unicode
 normalisation built in, so the fold runs as a vectorised pandas UDF.
 Callers apply it to distinct names only (a few thousand per data set), never
 to every row.
+
+The folding functions are built as closures so that the UDF is shipped to
+Python workers by value: executors need no copy of this package installed.
 """
 
 from __future__ import annotations
 
-import re
-import unicodedata
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-_BLANKS = re.compile(r"\s+")
-# A trailing state suffix such as " / sp" or "/rj" on a seller city.
-_STATE_SUFFIX = re.compile(r"\s*/\s*[a-z]{2}$")
 
+def _folder(drop_state_suffix: bool) -> Callable[[str | None], str | None]:
+    import re
+    import unicodedata
+
+    blanks = re.compile(r"\s+")
+    # A trailing state suffix such as " / sp" or "/rj" on a seller city.
+    state_suffix = re.compile(r"\s*/\s*[a-z]{2}$")
+
+    def fold(value: str | None) -> str | None:
+        if value is None:
+            return None
+        decomposed = unicodedata.normalize("NFD", value.lower())
+        stripped = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+        folded = blanks.sub(" ", stripped).strip()
+        if drop_state_suffix:
+            folded = state_suffix.sub("", folded).strip()
+        return folded
+
+    return fold
 
-def fold_name(value: str | None) -> str | None:
-    """Fold one name; None stays None."""
-    if value is None:
-        return None
-    decomposed = unicodedata.normalize("NFD", value.lower())
-    stripped = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    return _BLANKS.sub(" ", stripped).strip()
 
+fold_name = _folder(drop_state_suffix=False)
+fold_seller_city = _folder(drop_state_suffix=True)
 
-def fold_seller_city(value: str | None) -> str | None:
-    """Fold a seller city and drop a trailing two-letter state suffix."""
-    folded = fold_name(value)
-    if folded is None:
-        return None
-    return _STATE_SUFFIX.sub("", folded).strip()
 
+def _vectorised(fold: Callable[[str | None], str | None]):
+    def run(names: pd.Series) -> pd.Series:
+        return names.map(fold, na_action="ignore")
 
-@F.pandas_udf(StringType())
-def _fold(names: pd.Series) -> pd.Series:
-    return names.map(fold_name, na_action="ignore")
+    return F.pandas_udf(run, StringType())
 
 
-@F.pandas_udf(StringType())
-def _fold_seller(names: pd.Series) -> pd.Series:
-    return names.map(fold_seller_city, na_action="ignore")
+_fold = _vectorised(fold_name)
+_fold_seller = _vectorised(fold_seller_city)
 
 
 def folded(col: Column) -> Column:
