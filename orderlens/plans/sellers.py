@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from orderlens.functions.exact import percent
 from orderlens.operators.ranking import top_n_per_group
 from orderlens.plans.reports import is_late
 from orderlens.plans.reviews import distinct_reviews
@@ -62,3 +63,27 @@ def top_sellers_by_revenue_per_state(spark: SparkSession, root: str, n: int = 5)
         n,
         "state_rank",
     ).select("seller_state", "seller_id", "goods_value", "state_rank")
+
+
+def seller_handoff_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Per seller: orders handed to the carrier, and those handed over after the seller's shipping limit.
+
+    An order's limit for a seller is the earliest shipping_limit_date among
+    that seller's valid items in the order; the hand-off is late when the
+    order's carrier date is strictly later.  Only valid orders with a carrier
+    date count, and only sellers of the seller table.
+    """
+    t = MarketTables(spark, root)
+    limits = t.items.groupBy("seller_id", "order_id").agg(F.min("shipping_limit_date").alias("_limit"))
+    handed = t.orders.where(F.col("order_delivered_carrier_date").isNotNull()).select(
+        "order_id", "order_delivered_carrier_date"
+    )
+    rows = limits.join(handed, "order_id").join(t.sellers.select("seller_id", "seller_state"), "seller_id")
+    return (
+        rows.groupBy("seller_id", "seller_state")
+        .agg(
+            F.count(F.lit(1)).alias("handed_orders"),
+            F.count_if(F.col("order_delivered_carrier_date") > F.col("_limit")).alias("late_handoffs"),
+        )
+        .withColumn("late_pct", percent(F.col("late_handoffs"), F.col("handed_orders"), 2, 5))
+    )

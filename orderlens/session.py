@@ -14,14 +14,42 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
+# Settings the jobs are designed for on a large cluster.  Shuffles start
+# with many partitions and Adaptive Query Execution coalesces them to about
+# the advisory size once it has seen the real map output, splits skewed join
+# partitions (a hot customer or seller), and turns joins into broadcasts at
+# runtime only when a side proves small.  Stream state lives in RocksDB on
+# local disk instead of the executor heap.
+RECOMMENDED_SETTINGS: dict[str, str] = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+# On a cluster reading about 100 TB, start shuffles with enough partitions
+# that each holds at most a few hundred MB before coalescing.
+CLUSTER_SHUFFLE_PARTITIONS = 20_000
+
+
+def cluster_settings(shuffle_partitions: int = CLUSTER_SHUFFLE_PARTITIONS) -> dict[str, str]:
+    """The recommended settings plus the initial shuffle partition count."""
+    return {**RECOMMENDED_SETTINGS, "spark.sql.shuffle.partitions": str(shuffle_partitions)}
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
-    """A local session sized for a laptop or a test run."""
+    """A local session sized for a laptop or a test run, with the recommended settings."""
+    builder = SparkSession.builder.master(f"local[{cores}]").appName("orderlens")
+    for key, value in cluster_settings(shuffle_partitions).items():
+        builder = builder.config(key, value)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("orderlens")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.ui.enabled", "false")
+        builder.config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
