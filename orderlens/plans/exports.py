@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens import schema
@@ -21,30 +21,28 @@ from orderlens.sources.tables import MarketTables
 
 
 def multiset_overlap(a: DataFrame, b: DataFrame) -> DataFrame:
-    """One row: rows_matched, the size of the multiset intersection of a and b."""
+    """One row: rows of a, rows of b, and rows_matched, the size of their multiset intersection."""
     cols = a.columns
     tagged = a.select(*cols, F.lit(1).alias("_a"), F.lit(0).alias("_b")).unionByName(
         b.select(*cols, F.lit(0).alias("_a"), F.lit(1).alias("_b"))
     )
     per_row = tagged.groupBy(*cols).agg(F.sum("_a").alias("_ca"), F.sum("_b").alias("_cb"))
-    return per_row.agg(F.coalesce(F.sum(F.least("_ca", "_cb")), F.lit(0)).cast("long").alias("rows_matched"))
+    return per_row.agg(
+        F.coalesce(F.sum("_ca"), F.lit(0)).cast("long").alias("rows_a"),
+        F.coalesce(F.sum("_cb"), F.lit(0)).cast("long").alias("rows_b"),
+        F.coalesce(F.sum(F.least("_ca", "_cb")), F.lit(0)).cast("long").alias("rows_matched"),
+    )
 
 
 def round_trip_table(spark: SparkSession, df: DataFrame, spec: schema.TableSpec, folder: str) -> DataFrame:
     """Write one table as CSV, read it back typed, and count written, read and matched rows."""
-    written = Observation(f"written_{spec.name}")
-    write_csv(df.observe(written, F.count(F.lit(1)).alias("n")), folder)
+    write_csv(df, folder)
     back = read_csv(spark, folder, spec)
-    read_count = back.agg(F.count(F.lit(1)).alias("rows_read"))
-    return (
-        multiset_overlap(df, back)
-        .crossJoin(read_count)
-        .select(
-            F.lit(spec.name).alias("table_name"),
-            F.lit(written.get["n"]).cast("long").alias("rows_written"),
-            "rows_read",
-            "rows_matched",
-        )
+    return multiset_overlap(df, back).select(
+        F.lit(spec.name).alias("table_name"),
+        F.col("rows_a").alias("rows_written"),
+        F.col("rows_b").alias("rows_read"),
+        "rows_matched",
     )
 
 

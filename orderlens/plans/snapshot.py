@@ -34,7 +34,7 @@ from collections.abc import Callable
 from datetime import datetime, timezone
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -155,15 +155,13 @@ def load_snapshot(
                 unconvertible
             )
         step(f"write:{ts.name}")
-        loaded, quarantined = Observation(f"loaded_{ts.name}"), Observation(f"rejected_{ts.name}")
-        accepted.observe(loaded, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(
-            table_path(version, ts.name)
-        )
-        rejected.observe(quarantined, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(
-            _join(version, QUARANTINE, ts.name)
-        )
+        accepted.write.mode("errorifexists").parquet(table_path(version, ts.name))
+        rejected.write.mode("errorifexists").parquet(_join(version, QUARANTINE, ts.name))
+        # Counts of written Parquet come from file footers, without rereading rows.
+        loaded = spark.read.parquet(table_path(version, ts.name)).count()
+        quarantined = spark.read.parquet(_join(version, QUARANTINE, ts.name)).count()
         read = raw.count() + (0 if unconvertible is None else quarantined_bad_values(unconvertible))
-        counts.append((ts.name, read, loaded.get["n"], quarantined.get["n"]))
+        counts.append((ts.name, read, loaded, quarantined))
     step("publish")
     report = spark.createDataFrame(counts, "table_name string, rows_read long, rows_loaded long, rows_rejected long")
     report.coalesce(1).write.mode("errorifexists").parquet(_join(version, "_load_report"))

@@ -10,8 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.plans import reports
 from orderlens.plans.snapshot import latest_version, load_snapshot, snapshot_location
@@ -45,9 +44,8 @@ def run_report_suite(spark: SparkSession, snapshot: str, out: str) -> DataFrame:
     built = build_reports(MarketTables(spark, snapshot, validated=True))
     counts = []
     for name in REPORTS:
-        rows = Observation(name)
-        built[name].observe(rows, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{out}/{name}")
-        counts.append((name, rows.get["n"]))
+        built[name].write.mode("overwrite").parquet(f"{out}/{name}")
+        counts.append((name, spark.read.parquet(f"{out}/{name}").count()))
     return spark.createDataFrame(counts, "report_name string, row_count long")
 
 
