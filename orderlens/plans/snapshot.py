@@ -59,8 +59,8 @@ def too_long(ts: schema.TableSpec) -> Column | None:
     return expr
 
 
-def split_keyed(raw: DataFrame, ts: schema.TableSpec) -> tuple[DataFrame, DataFrame]:
-    """(accepted distinct rows, rejected input rows with a reason) of a keyed table."""
+def judge_keys(raw: DataFrame, ts: schema.TableSpec) -> DataFrame:
+    """One row per non-null key: the key's row (if unique) and the reason it is rejected, if any."""
     key = list(ts.key)
     cols = ts.column_names
     rest = [c for c in cols if c not in key]
@@ -76,7 +76,13 @@ def split_keyed(raw: DataFrame, ts: schema.TableSpec) -> tuple[DataFrame, DataFr
     reason = F.when(~F.col("_unique"), F.lit("key_conflict"))
     if length is not None:
         reason = reason.otherwise(length)
-    judged = per_key.withColumn("_reason", reason)
+    return per_key.withColumn("_reason", reason).drop("_unique")
+
+
+def split_keyed(raw: DataFrame, judged: DataFrame, ts: schema.TableSpec) -> tuple[DataFrame, DataFrame]:
+    """(accepted distinct rows, rejected input rows with a reason) of a keyed table."""
+    key = list(ts.key)
+    cols = ts.column_names
     accepted = judged.where(F.col("_reason").isNull()).select(*cols)
     bad_keys = judged.where(F.col("_reason").isNotNull()).select(*key, "_reason")
     rejected = raw.join(bad_keys, key).select(*cols, F.col("_reason").alias("reason")).unionByName(
@@ -94,8 +100,16 @@ def split_keyless(raw: DataFrame, ts: schema.TableSpec) -> tuple[DataFrame, Data
     return judged.where(F.col("reason").isNull()).drop("reason"), judged.where(F.col("reason").isNotNull())
 
 
-def split_table(raw: DataFrame, ts: schema.TableSpec) -> tuple[DataFrame, DataFrame]:
-    return split_keyed(raw, ts) if ts.key else split_keyless(raw, ts)
+def split_table(spark: SparkSession, raw: DataFrame, ts: schema.TableSpec, staging: str) -> tuple[DataFrame, DataFrame]:
+    """(accepted rows, rejected rows with a reason).
+
+    For a keyed table the per-key verdicts are written once to `staging` and
+    both outputs are read from there, so the key aggregation runs once.
+    """
+    if not ts.key:
+        return split_keyless(raw, ts)
+    judge_keys(raw, ts).write.mode("errorifexists").parquet(staging)
+    return split_keyed(raw, spark.read.parquet(staging), ts)
 
 
 def new_version_name() -> str:
@@ -149,7 +163,7 @@ def load_snapshot(
     for ts in schema.ALL_TABLES:
         step(f"read:{ts.name}")
         raw, unconvertible = read_source(spark, source, ts, source_format, csv_pattern)
-        accepted, rejected = split_table(raw, ts)
+        accepted, rejected = split_table(spark, raw, ts, _join(version, "_staging", ts.name))
         if unconvertible is not None:
             rejected = rejected.select(*[F.col(c).cast("string").alias(c) for c in ts.column_names], "reason").unionByName(
                 unconvertible

@@ -58,11 +58,15 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job output, from ``spark.checkpoint.dir``.
 
-    When the setting is absent in local mode a new folder is made and set as
-    the checkpoint folder; on a cluster the setting is required.
+    The same folder backs ``DataFrame.checkpoint()``.  When the setting is
+    absent in local mode a new folder is made and set as the checkpoint
+    folder; on a cluster the setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        # checkpoint() writes under the context's folder; make sure it is this one.
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
