@@ -169,3 +169,47 @@ def test_mean_rounds_once(spark):
         },
     )
     assert rows(reports.top_cities_by_orders(spark, root)) == [("X", "SP", n_cent + n_zero, D("0.00"))]
+
+
+def test_city_histogram_bucket_bounds(spark):
+    """Cities with 1, 2, 4, 5, 9, 10, 49 and 50 orders land in inclusive buckets."""
+    sizes = [1, 2, 4, 5, 9, 10, 49, 50]
+    orders, customers = [], []
+    for city, n in enumerate(sizes):
+        for _ in range(n):
+            i = len(orders)
+            orders.append((f"o{i}", f"c{i}", "delivered"))
+            customers.append((f"c{i}", f"city{city}", "SP"))
+    root = write_tables(
+        spark,
+        {
+            "shop_orders": (["order_id", "customer_id", "order_status"], orders),
+            "shop_customers": (["customer_id", "customer_city", "customer_state"], customers),
+        },
+    )
+    assert rows(reports.city_volume_distribution(spark, root)) == [
+        ("1", 1, 1, D("12.5"), D("0.8")),
+        ("2-4", 2, 6, D("25.0"), D("4.6")),
+        ("5-9", 2, 14, D("25.0"), D("10.8")),
+        ("10-49", 2, 59, D("25.0"), D("45.4")),
+        ("50+", 1, 50, D("12.5"), D("38.5")),
+    ]
+
+
+def test_top_cities_ties_break_by_name(spark):
+    """Eleven cities with one order each: the first ten by name are returned."""
+    names = [f"city {chr(ord('k') - i)}" for i in range(11)]
+    orders = [(f"o{i}", f"c{i}", "shipped") for i in range(11)]
+    customers = [(f"c{i}", names[i], "RJ") for i in range(11)]
+    items = [(f"o{i}", 1, D("1.00"), D("0.50")) for i in range(11)]
+    root = write_tables(
+        spark,
+        {
+            "shop_orders": (["order_id", "customer_id", "order_status"], orders),
+            "shop_customers": (["customer_id", "customer_city", "customer_state"], customers),
+            "shop_order_items": (["order_id", "order_item_id", "price", "freight_value"], items),
+        },
+    )
+    got = rows(reports.top_cities_by_orders(spark, root))
+    assert [r[0] for r in got] == sorted(n.upper() for n in names)[:10]
+    assert all(r[2] == 1 and r[3] == D("1.50") for r in got)
