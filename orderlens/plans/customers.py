@@ -18,7 +18,7 @@ from pyspark.sql.types import DecimalType
 from orderlens.functions.exact import percent
 from orderlens.functions.text import folded, folded_seller_city
 from orderlens.functions.time import month_text, months_apart
-from orderlens.plans.reports import effective
+from orderlens.plans.reports import effective, order_item_values
 from orderlens.sources.tables import MarketTables
 
 
@@ -47,8 +47,7 @@ def repeat_customer_rate(spark: SparkSession, root: str) -> DataFrame:
 def customer_order_history(spark: SparkSession, root: str) -> DataFrame:
     """One row per person: valid orders, first and last purchase, total spend."""
     t = MarketTables(spark, root)
-    priced = t.items.where(F.col("price").isNotNull() & F.col("freight_value").isNotNull())
-    spend = priced.groupBy("order_id").agg(F.sum(F.col("price") + F.col("freight_value")).alias("_spend"))
+    spend = order_item_values(t.items).withColumnRenamed("value", "_spend")
     rows = _orders_with_person(
         t, t.orders.select("order_id", "customer_id", "order_purchase_timestamp")
     ).join(spend, "order_id", "left")

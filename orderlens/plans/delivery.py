@@ -19,7 +19,7 @@ from orderlens.functions.geo import haversine_km
 from orderlens.functions.time import days_between, month_text
 from orderlens.operators.rates import late_rate
 from orderlens.plans.geography import zip_centres
-from orderlens.plans.reports import delivered, effective, is_late
+from orderlens.plans.reports import delivered, effective, is_late, priced_items
 from orderlens.sources.tables import MarketTables
 
 # Distance bands in km: label, inclusive lower bound, exclusive upper bound.
@@ -84,8 +84,7 @@ def delivery_days_by_state(spark: SparkSession, root: str) -> DataFrame:
 def freight_share_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Freight as a share of what buyers pay per customer state, effective orders."""
     t = MarketTables(spark, root)
-    priced = t.items.where(F.col("price").isNotNull() & F.col("freight_value").isNotNull())
-    per_order = priced.groupBy("order_id").agg(F.sum("price").alias("_goods"), F.sum("freight_value").alias("_freight"))
+    per_order = priced_items(t.items).groupBy("order_id").agg(F.sum("price").alias("_goods"), F.sum("freight_value").alias("_freight"))
     rows = (
         effective(t.orders)
         .select("order_id", "customer_id")

@@ -10,6 +10,7 @@ from pyspark.sql.types import DecimalType
 
 from orderlens.functions.exact import exact_mean
 from orderlens.operators.rates import with_shares
+from orderlens.plans.reports import order_item_values
 from orderlens.sources.tables import MarketTables
 
 MONEY_TOTAL = DecimalType(22, 2)
@@ -44,8 +45,7 @@ def payment_item_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Valid orders whose payments do not add up to the value of their items."""
     t = MarketTables(spark, root)
     zero = F.lit(Decimal("0.00"))
-    priced = t.items.where(F.col("price").isNotNull() & F.col("freight_value").isNotNull())
-    items_value = priced.groupBy("order_id").agg(F.sum(F.col("price") + F.col("freight_value")).alias("_items"))
+    items_value = order_item_values(t.items).withColumnRenamed("value", "_items")
     paid = t.payments.groupBy("order_id").agg(F.sum("payment_value").alias("_paid"))
     both = (
         t.orders.select("order_id")

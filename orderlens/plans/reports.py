@@ -35,10 +35,19 @@ CITY_BUCKETS: tuple[tuple[str, int, int | None], ...] = (
 
 
 def order_item_values(items: DataFrame) -> DataFrame:
-    """One row per order_id: value = sum of price + freight over items where both are set."""
+    """One row per order_id: value = sum of price + freight over items where both are set.
+
+    An item with either amount null adds null, which the sum skips; the value
+    is null when no item of the order is priced.
+    """
     return items.groupBy("order_id").agg(F.sum(F.col("price") + F.col("freight_value")).alias("value"))
 
 
+def priced_items(items: DataFrame) -> DataFrame:
+    """Items whose price and freight are both set."""
+    return items.where(F.col("price").isNotNull() & F.col("freight_value").isNotNull())
+
+
 def effective(orders: DataFrame, statuses: Sequence[str] = EFFECTIVE_STATUSES) -> DataFrame:
     """Orders whose status is one of `statuses`, compared exactly."""
     return orders.where(F.col("order_status").isin(*statuses))

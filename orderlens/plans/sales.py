@@ -18,7 +18,7 @@ from orderlens.functions.exact import percent
 from orderlens.functions.time import day_of, iso_weekday, month_text
 from orderlens.operators.ranking import top_n_per_group
 from orderlens.operators.rates import with_shares
-from orderlens.plans.reports import effective
+from orderlens.plans.reports import effective, order_item_values
 from orderlens.schema import EFFECTIVE_STATUSES
 from orderlens.sources.tables import MarketTables
 
@@ -147,8 +147,7 @@ def value_band(value: Column) -> Column:
 def order_value_bands(spark: SparkSession, root: str) -> DataFrame:
     """Effective orders by value band, with shares of orders and of value."""
     t = MarketTables(spark, root)
-    priced = t.items.where(F.col("price").isNotNull() & F.col("freight_value").isNotNull())
-    values = priced.groupBy("order_id").agg(F.sum(F.col("price") + F.col("freight_value")).alias("value"))
+    values = order_item_values(t.items).where(F.col("value").isNotNull())
     per_order = effective(t.orders).select("order_id").join(values, "order_id")
     bands = per_order.groupBy(value_band(F.col("value")).alias("band")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("value").cast(DecimalType(22, 2)).alias("value")
@@ -170,8 +169,7 @@ def category_monthly_units(spark: SparkSession, root: str) -> DataFrame:
 
 def _order_values_with_customer(t: MarketTables) -> DataFrame:
     """Effective orders joined to their customer, with value (0 when no priced items)."""
-    priced = t.items.where(F.col("price").isNotNull() & F.col("freight_value").isNotNull())
-    values = priced.groupBy("order_id").agg(F.sum(F.col("price") + F.col("freight_value")).alias("value"))
+    values = order_item_values(t.items)
     return (
         effective(t.orders)
         .select("order_id", "customer_id", "order_purchase_timestamp")
