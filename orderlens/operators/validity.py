@@ -41,8 +41,3 @@ def valid_rows(df: DataFrame, key: Sequence[str]) -> DataFrame:
         .select(*[F.col(k) for k in key], *[F.col("_lo")[c].alias(c) for c in rest])
         .select(*cols)
     )
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Each distinct whole row once; nulls equal nulls."""
-    return df.distinct()

@@ -43,6 +43,7 @@ from orderlens.operators.validity import key_not_null
 from orderlens.session import work_root
 from orderlens.sources.coercion import first_invalid, typed_columns
 from orderlens.sources.csv_dialect import read_csv_text
+from orderlens.sources.storage import remove_tree
 from orderlens.sources.tables import read_table, table_path
 
 MARKER = "_published"
@@ -163,7 +164,8 @@ def load_snapshot(
     for ts in schema.ALL_TABLES:
         step(f"read:{ts.name}")
         raw, unconvertible = read_source(spark, source, ts, source_format, csv_pattern)
-        accepted, rejected = split_table(spark, raw, ts, _join(version, "_staging", ts.name))
+        staging = _join(version, "_staging", ts.name)
+        accepted, rejected = split_table(spark, raw, ts, staging)
         if unconvertible is not None:
             rejected = rejected.select(*[F.col(c).cast("string").alias(c) for c in ts.column_names], "reason").unionByName(
                 unconvertible
@@ -171,10 +173,13 @@ def load_snapshot(
         step(f"write:{ts.name}")
         accepted.write.mode("errorifexists").parquet(table_path(version, ts.name))
         rejected.write.mode("errorifexists").parquet(_join(version, QUARANTINE, ts.name))
+        if ts.key:
+            # The per-key verdicts were made by this run; the table and quarantine now hold them.
+            remove_tree(spark, staging)
         # Counts of written Parquet come from file footers, without rereading rows.
         loaded = spark.read.parquet(table_path(version, ts.name)).count()
         quarantined = spark.read.parquet(_join(version, QUARANTINE, ts.name)).count()
-        read = raw.count() + (0 if unconvertible is None else quarantined_bad_values(unconvertible))
+        read = raw.count() + (0 if unconvertible is None else unconvertible.count())
         counts.append((ts.name, read, loaded, quarantined))
     step("publish")
     report = spark.createDataFrame(counts, "table_name string, rows_read long, rows_loaded long, rows_rejected long")
@@ -187,11 +192,6 @@ def load_snapshot(
     return spark.read.parquet(_join(version, "_load_report"))
 
 
-def quarantined_bad_values(unconvertible: DataFrame) -> int:
-    """Number of source rows rejected for unconvertible values."""
-    return unconvertible.count()
-
-
 def latest_version(spark: SparkSession, target: str) -> str | None:
     """Folder of the newest published version under `target`, or None."""
     try:
