@@ -181,6 +181,7 @@ def load_snapshot(
         quarantined = spark.read.parquet(_join(version, QUARANTINE, ts.name)).count()
         read = raw.count() + (0 if unconvertible is None else unconvertible.count())
         counts.append((ts.name, read, loaded, quarantined))
+    remove_tree(spark, _join(version, "_staging"))
     step("publish")
     report = spark.createDataFrame(counts, "table_name string, rows_read long, rows_loaded long, rows_rejected long")
     report.coalesce(1).write.mode("errorifexists").parquet(_join(version, "_load_report"))
