@@ -16,7 +16,10 @@ other rows, so a conflicting id leaves the target as soon as its second row
 arrives.  A rebuilt bucket is a pure function of the log, and Spark replays
 an unfinished batch with the same files after a restart, so stopping and
 restarting at any point neither loses nor doubles a row.  Work per batch is
-bounded by the buckets it touches, not by the size of the whole table.
+bounded by the buckets it touches, not by the size of the whole table; size
+the bucket count so that one bucket of the state holds a few hundred MB
+(about table size / 256 MB), and keep batches small relative to the table so
+that each touches few buckets.
 """
 
 from __future__ import annotations

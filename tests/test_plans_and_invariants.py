@@ -81,3 +81,23 @@ def test_invariants(spark, sf001):
     histogram = reports.city_volume_distribution(spark, sf001).collect()
     joined = reports.effective(t.orders).join(t.customers, "customer_id").count()
     assert sum(r.order_count for r in histogram) == joined
+
+
+def test_validation_combines_rows_before_its_one_exchange(spark, sf001, capsys):
+    plan = physical_plan(MarketTables(spark, sf001).items, capsys)
+    tree = plan.split("\n\n")[0]
+    assert tree.count("Exchange") == 1
+    assert "partial_min" in plan and "partial_max" in plan
+
+
+def test_hot_keys_and_copies_validate_exactly(spark):
+    """One order id held by a third of the rows as copies, one by two versions."""
+    # Made-up rows for the test.
+    rows = [("hot", 1, "p", "s")] * 3000 + [("clash", 1, "p", "s"), ("clash", 1, "q", "s")]
+    rows += [(f"o{i}", 1, "p", "s") for i in range(6000)]
+    df = spark.createDataFrame(rows, "order_id string, order_item_id int, product_id string, seller_id string")
+    from orderlens.operators.validity import valid_rows
+
+    got = valid_rows(df.repartition(8), ["order_id", "order_item_id"])
+    ids = {r.order_id for r in got.collect()}
+    assert "hot" in ids and "clash" not in ids and len(ids) == 6001
