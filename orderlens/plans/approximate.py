@@ -12,6 +12,8 @@ result is exact, which is within any error bound.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +26,8 @@ from orderlens.sources.tables import MarketTables
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile summaries: rank error at most 1/10000.
 QUANTILE_ACCURACY = 10_000
-# Share of all item rows that makes a seller a heavy hitter.
-HEAVY_HITTER_SHARE = 0.01
+# Share of all item rows that makes a seller a heavy hitter (compared exactly).
+HEAVY_HITTER_SHARE = "0.01"
 
 
 def approx_distinct_buyers_by_state(spark: SparkSession, root: str) -> DataFrame:
@@ -49,14 +51,14 @@ def approx_delivery_day_quantiles(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_top_sellers(spark: SparkSession, root: str, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
+def approx_top_sellers(spark: SparkSession, root: str, share: str = HEAVY_HITTER_SHARE) -> DataFrame:
     """Sellers holding at least `share` of all item rows (as given), with their row counts."""
     items = MarketTables(spark, root).raw("shop_order_items")
     per_seller = items.groupBy("seller_id").agg(F.count(F.lit(1)).alias("_rows"))
     total = per_seller.agg(F.sum("_rows").alias("_total"))
     return (
         per_seller.crossJoin(total)
-        .where(F.col("_rows") >= F.col("_total") * F.lit(share))
+        .where(F.col("_rows") >= F.col("_total") * F.lit(Decimal(str(share))))
         .select("seller_id", F.col("_rows").cast("double").alias("units_estimate"))
     )
 

@@ -81,3 +81,19 @@ def test_delivery_quantiles_within_rank_bounds(spark, sf001):
             v = got[state][col]
             exact = _nearest_rank(values, q)
             assert lo <= v <= hi or abs(v - exact) <= 0.05 * abs(exact), (state, q, v, lo, hi)
+
+
+def test_heavy_hitter_boundary_is_exact(spark):
+    """A seller with exactly 1% of 52,000 rows is in; one row fewer is out."""
+    import tempfile
+
+    from orderlens import schema
+
+    root = tempfile.mkdtemp(prefix="hitters-")
+    rows = [(f"a{i}", 1, "p", "exact") for i in range(520)] + [(f"b{i}", 1, "p", "below") for i in range(519)]
+    rows += [(f"c{i}", 1, "p", f"s{i % 200}") for i in range(52_000 - len(rows))]
+    cols = ["order_id", "order_item_id", "product_id", "seller_id"]
+    full = [tuple(dict(zip(cols, r)).get(c) for c in schema.ORDER_ITEMS.column_names) for r in rows]
+    spark.createDataFrame(full, schema.ORDER_ITEMS.struct).write.parquet(f"{root}/shop_order_items.parquet")
+    found = {r.seller_id for r in approximate.approx_top_sellers(spark, root).collect()}
+    assert "exact" in found and "below" not in found
