@@ -44,7 +44,7 @@ from orderlens.session import work_root
 from orderlens.sources.coercion import first_invalid, typed_columns
 from orderlens.sources.csv_dialect import read_csv_text
 from orderlens.sources.storage import remove_tree
-from orderlens.sources.tables import read_table, table_path
+from orderlens.sources.tables import MarketTables, read_table, table_path
 
 MARKER = "_published"
 QUARANTINE = "_quarantine"
@@ -239,3 +239,12 @@ def union_rejections(spark: SparkSession, version: str) -> DataFrame:
         for ts in schema.ALL_TABLES
     ]
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def snapshot_tables(spark: SparkSession, target: str) -> MarketTables:
+    """The newest published snapshot under `target` as already-validated tables.
+
+    Reports built on these skip key validation: the loader has done it once
+    for every reader of the snapshot.
+    """
+    return MarketTables(spark, published_tables(spark, target), validated=True)

@@ -59,3 +59,17 @@ def test_loaded_tables_are_valid_and_typed(spark, data_dir):
         if ts.key:
             assert df.count() == df.select(*ts.key).distinct().count()
             assert df.dropna(subset=list(ts.key)).count() == df.count()
+
+
+def test_reports_on_snapshot_tables_skip_validation(spark, small, capsys):
+    from orderlens.plans import reports
+    from orderlens.plans.snapshot import snapshot_tables
+
+    target = tempfile.mkdtemp(prefix="snapshot-test-")
+    load_snapshot(spark, small, target)
+    t = snapshot_tables(spark, target)
+    df = reports.busiest_cities(t.customers, t.orders, t.items)
+    assert len(df.collect()) == 10
+    capsys.readouterr()
+    df.explain()
+    assert "min(struct" not in capsys.readouterr().out
