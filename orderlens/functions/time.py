@@ -23,14 +23,32 @@ def day_of(ts: Column) -> Column:
     return ts.cast("date")
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """(end - start) in microseconds as a long, with no time-zone conversion.
+
+    Subtracting two zoneless timestamps gives a day-time interval whose parts
+    are read directly.  (``timestamp_diff`` converts its arguments through the
+    session time zone, so a wall-clock time inside a daylight-saving gap
+    would shift the result by an hour.)
+    """
+    interval = end - start
+    seconds = (
+        F.extract(F.lit("DAY"), interval).cast("long") * 86_400
+        + F.extract(F.lit("HOUR"), interval).cast("long") * 3_600
+        + F.extract(F.lit("MINUTE"), interval).cast("long") * 60
+        + F.extract(F.lit("SECOND"), interval)
+    )
+    return (seconds * 1_000_000).cast("long")
+
+
 def days_between(start: Column, end: Column) -> Column:
     """(end - start) in days as a double; negative when end is earlier."""
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(MICROS_PER_DAY)
+    return micros_between(start, end) / F.lit(MICROS_PER_DAY)
 
 
 def hours_between(start: Column, end: Column) -> Column:
     """(end - start) in hours as a double."""
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(MICROS_PER_HOUR)
+    return micros_between(start, end) / F.lit(MICROS_PER_HOUR)
 
 
 def iso_weekday(ts: Column) -> Column:

@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from orderlens.functions.time import days_between
 from orderlens.plans import approximate
 from orderlens.sources.tables import MarketTables
 
@@ -65,7 +66,7 @@ def test_delivery_quantiles_within_rank_bounds(spark, sf001):
         .join(t.customers, "customer_id")
         .select(
             "customer_state",
-            (F.timestamp_diff("MICROSECOND", "order_purchase_timestamp", "order_delivered_customer_date") / 86400e6).alias("d"),
+            days_between(F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")).alias("d"),
         )
         .collect()
     )
