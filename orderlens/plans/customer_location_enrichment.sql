@@ -3,7 +3,8 @@ WITH c AS (
   SELECT * FROM (SELECT DISTINCT * FROM shop_customers)
   WHERE customer_id IS NOT NULL QUALIFY count(*) OVER (PARTITION BY customer_id) = 1
 ), z AS (
-  SELECT geolocation_zip_code_prefix AS zip, CAST(avg(geolocation_lat) AS DOUBLE) AS lat, CAST(avg(geolocation_lng) AS DOUBLE) AS lng
+  SELECT geolocation_zip_code_prefix AS zip, CAST(sum(geolocation_lat) AS DOUBLE) / count(*) AS lat,
+         CAST(sum(geolocation_lng) AS DOUBLE) / count(*) AS lng
   FROM shop_geolocation
   WHERE geolocation_lat BETWEEN -34 AND 6 AND geolocation_lng BETWEEN -74 AND -34 GROUP BY 1
 )

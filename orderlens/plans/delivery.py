@@ -16,7 +16,7 @@ from pyspark.sql.types import DecimalType
 
 from orderlens.functions.exact import exact_mean, percent
 from orderlens.functions.geo import haversine_km
-from orderlens.functions.time import days_between, month_text
+from orderlens.functions.time import MICROS_PER_DAY, micros_between, month_text
 from orderlens.operators.rates import late_rate
 from orderlens.plans.geography import zip_centres
 from orderlens.plans.reports import delivered, effective, is_late, priced_items
@@ -70,15 +70,17 @@ def delivery_days_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Days from purchase to delivery per customer state: mean, shortest, longest, and vs estimate."""
     t = MarketTables(spark, root)
     rows = delivered(t.orders).join(t.customers.select("customer_id", "customer_state"), "customer_id")
-    days = days_between(F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date"))
-    late_days = days_between(F.col("order_estimated_delivery_date"), F.col("order_delivered_customer_date"))
+    # Means divide exact sums of microseconds once, whatever the summation order.
+    took = micros_between(F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date"))
+    past = micros_between(F.col("order_estimated_delivery_date"), F.col("order_delivered_customer_date"))
+    day = F.lit(MICROS_PER_DAY)
     return rows.groupBy(F.col("customer_state").alias("state")).agg(
         F.count(F.lit(1)).alias("delivered_orders"),
-        F.avg(days).alias("mean_days"),
-        F.min(days).alias("min_days"),
-        F.max(days).alias("max_days"),
-        F.avg(late_days).alias("mean_days_late_vs_estimate"),
-    )
+        (F.sum(took) / F.count(took) / day).alias("mean_days"),
+        (F.min(took) / day).alias("min_days"),
+        (F.max(took) / day).alias("max_days"),
+        F.try_divide(F.sum(past), F.count(past)).alias("_past"),
+    ).withColumn("mean_days_late_vs_estimate", F.col("_past") / day).drop("_past")
 
 
 def freight_share_by_state(spark: SparkSession, root: str) -> DataFrame:
@@ -149,7 +151,7 @@ def same_state_delivery_share(spark: SparkSession, root: str) -> DataFrame:
     orders = delivered(t.orders).select(
         "order_id",
         "customer_id",
-        days_between(F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")).alias("_days"),
+        micros_between(F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")).alias("_micros"),
     )
     rows = (
         with_seller.join(orders, "order_id")
@@ -158,7 +160,7 @@ def same_state_delivery_share(spark: SparkSession, root: str) -> DataFrame:
     )
     return rows.groupBy((F.col("seller_state") == F.col("customer_state")).alias("same_state")).agg(
         F.sum("_units").cast("long").alias("units"),
-        (F.sum(F.col("_days") * F.col("_units")) / F.sum("_units")).alias("mean_days"),
+        (F.sum(F.col("_micros") * F.col("_units")) / F.sum("_units") / F.lit(MICROS_PER_DAY)).alias("mean_days"),
     )
 
 
@@ -194,5 +196,5 @@ def freight_by_distance_band(spark: SparkSession, root: str) -> DataFrame:
     )
     return rows.groupBy(distance_band(F.col("_km")).alias("band")).agg(
         F.sum("_units").cast("long").alias("units"),
-        F.try_divide(F.sum(F.col("_freight").cast("double")), F.sum("_priced")).alias("mean_freight"),
+        F.try_divide(F.sum("_freight").cast("double"), F.sum("_priced")).alias("mean_freight"),
     )

@@ -7,8 +7,9 @@ WITH o AS (
   WHERE customer_id IS NOT NULL QUALIFY count(*) OVER (PARTITION BY customer_id) = 1
 )
 SELECT c.customer_state AS state, CAST(count(*) AS BIGINT) AS delivered_orders,
-       avg(date_diff('microsecond', o.order_purchase_timestamp, o.order_delivered_customer_date) / 86400000000.0) AS mean_days,
+       sum(date_diff('microsecond', o.order_purchase_timestamp, o.order_delivered_customer_date)) / count(*) / 86400000000.0 AS mean_days,
        min(date_diff('microsecond', o.order_purchase_timestamp, o.order_delivered_customer_date) / 86400000000.0) AS min_days,
        max(date_diff('microsecond', o.order_purchase_timestamp, o.order_delivered_customer_date) / 86400000000.0) AS max_days,
-       avg(date_diff('microsecond', o.order_estimated_delivery_date, o.order_delivered_customer_date) / 86400000000.0) AS mean_days_late_vs_estimate
+       sum(date_diff('microsecond', o.order_estimated_delivery_date, o.order_delivered_customer_date))
+         / count(o.order_estimated_delivery_date) / 86400000000.0 AS mean_days_late_vs_estimate
 FROM o JOIN c USING (customer_id) WHERE o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL GROUP BY 1

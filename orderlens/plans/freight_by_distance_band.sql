@@ -13,7 +13,8 @@ WITH o AS (
   SELECT * FROM (SELECT DISTINCT * FROM shop_sellers)
   WHERE seller_id IS NOT NULL QUALIFY count(*) OVER (PARTITION BY seller_id) = 1
 ), z AS (
-  SELECT geolocation_zip_code_prefix AS zip, avg(geolocation_lat) AS lat, avg(geolocation_lng) AS lng
+  SELECT geolocation_zip_code_prefix AS zip, CAST(sum(geolocation_lat) AS DOUBLE) / count(*) AS lat,
+         CAST(sum(geolocation_lng) AS DOUBLE) / count(*) AS lng
   FROM shop_geolocation
   WHERE geolocation_lat BETWEEN -34 AND 6 AND geolocation_lng BETWEEN -74 AND -34 GROUP BY 1
 ), d AS (
@@ -24,5 +25,6 @@ WITH o AS (
   JOIN z zs ON zs.zip = s.seller_zip_code_prefix JOIN z zc ON zc.zip = c.customer_zip_code_prefix
 )
 SELECT CASE WHEN km < 100 THEN '0-100' WHEN km < 500 THEN '100-500' WHEN km < 1000 THEN '500-1000' ELSE '1000+' END AS band,
-       CAST(count(*) AS BIGINT) AS units, avg(CAST(freight_value AS DOUBLE)) AS mean_freight
+       CAST(count(*) AS BIGINT) AS units,
+       CASE WHEN count(freight_value) = 0 THEN NULL ELSE CAST(sum(freight_value) AS DOUBLE) / count(freight_value) END AS mean_freight
 FROM d GROUP BY 1

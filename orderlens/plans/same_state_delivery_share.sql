@@ -14,7 +14,7 @@ WITH o AS (
   WHERE seller_id IS NOT NULL QUALIFY count(*) OVER (PARTITION BY seller_id) = 1
 )
 SELECT s.seller_state = c.customer_state AS same_state, CAST(count(*) AS BIGINT) AS units,
-       avg(date_diff('microsecond', o.order_purchase_timestamp, o.order_delivered_customer_date) / 86400000000.0) AS mean_days
+       sum(date_diff('microsecond', o.order_purchase_timestamp, o.order_delivered_customer_date)) / count(*) / 86400000000.0 AS mean_days
 FROM i JOIN o USING (order_id) JOIN c USING (customer_id) JOIN s USING (seller_id)
 WHERE o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL AND s.seller_state IS NOT NULL AND c.customer_state IS NOT NULL
 GROUP BY 1
