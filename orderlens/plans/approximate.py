@@ -55,6 +55,7 @@ def approx_top_sellers(spark: SparkSession, root: str, share: str = HEAVY_HITTER
     """Sellers holding at least `share` of all item rows (as given), with their row counts."""
     items = MarketTables(spark, root).raw("shop_order_items")
     per_seller = items.groupBy("seller_id").agg(F.count(F.lit(1)).alias("_rows"))
+    # A global aggregate is exactly one row; attaching it to every seller is no pairwise join.
     total = per_seller.agg(F.sum("_rows").alias("_total"))
     return (
         per_seller.crossJoin(total)
@@ -70,6 +71,7 @@ def approx_order_count_reconciliation(spark: SparkSession, root: str) -> DataFra
     def estimate(name: str, alias: str) -> DataFrame:
         return t.raw(name).agg(F.approx_count_distinct("order_id", DISTINCT_RSD).cast("double").alias(alias))
 
+    # Three one-row estimates side by side.
     return (
         estimate("shop_orders", "orders_total")
         .crossJoin(estimate("shop_order_items", "orders_with_items"))

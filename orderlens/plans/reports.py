@@ -181,6 +181,7 @@ def reconcile_order_counts(orders: DataFrame, items: DataFrame, payments: DataFr
     a = orders.agg(F.count(F.lit(1)).alias("orders_total"))
     b = items.agg(F.count_distinct("order_id").alias("orders_with_items"))
     c = payments.agg(F.count_distinct("order_id").alias("orders_with_payments"))
+    # Three one-row aggregates side by side.
     return a.crossJoin(b).crossJoin(c)
 
 
