@@ -198,3 +198,22 @@ def freight_by_distance_band(spark: SparkSession, root: str) -> DataFrame:
         F.sum("_units").cast("long").alias("units"),
         F.try_divide(F.sum("_freight").cast("double"), F.sum("_priced")).alias("mean_freight"),
     )
+
+
+def late_rate_by_route(spark: SparkSession, root: str) -> DataFrame:
+    """Late share of delivered orders per route (seller state to customer state).
+
+    An order counts once on each route from a distinct state among its items'
+    known sellers to its customer's state (each as stored, null a value).
+    """
+    t = MarketTables(spark, root)
+    pairs = t.items.select("order_id", "seller_id").distinct()
+    seller_states = (
+        pairs.join(t.sellers.select("seller_id", "seller_state"), "seller_id").select("order_id", "seller_state").distinct()
+    )
+    population = (
+        delivered(t.orders)
+        .select("order_id", "customer_id", is_late().alias("_late"))
+        .join(t.customers.select("customer_id", "customer_state"), "customer_id")
+    )
+    return late_rate(seller_states.join(population, "order_id"), ["seller_state", "customer_state"], F.col("_late"))
