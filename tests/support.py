@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import importlib
 import math
 import os
+import pkgutil
 from datetime import date, datetime
 from decimal import Decimal
 
 import duckdb
 
+import orderlens.plans
+import orderlens.streaming
 from orderlens import schema
 
 
@@ -70,3 +74,13 @@ def assert_same_rows(actual, expected, ordered=False):
         expected = sorted(expected, key=_sort_key)
     for a, e in zip(actual, expected):
         assert len(a) == len(e) and all(_same(x, y) for x, y in zip(a, e)), f"{a} != {e}"
+
+
+def find_job(name):
+    for package in (orderlens.plans, orderlens.streaming):
+        for info in pkgutil.iter_modules(package.__path__):
+            module = importlib.import_module(f"{package.__name__}.{info.name}")
+            job = getattr(module, name, None)
+            if callable(job):
+                return job
+    raise LookupError(name)

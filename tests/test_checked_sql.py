@@ -1,25 +1,9 @@
 """Every job that has a plain-SQL formulation returns exactly its rows."""
 
-import importlib
-import pkgutil
-
-import orderlens.streaming
-
 import pytest
 
-import orderlens.plans
 from orderlens.plans import checked_jobs, checking_sql
-from tests.support import assert_same_rows, duck_rows
-
-
-def find_job(name):
-    for package in (orderlens.plans, orderlens.streaming):
-        for info in pkgutil.iter_modules(package.__path__):
-            module = importlib.import_module(f"{package.__name__}.{info.name}")
-            job = getattr(module, name, None)
-            if callable(job):
-                return job
-    raise LookupError(name)
+from tests.support import assert_same_rows, duck_rows, find_job
 
 
 @pytest.mark.parametrize("name", checked_jobs())

@@ -2,9 +2,8 @@
 
 import pytest
 
-from tests.support import assert_same_rows, duck_rows
-from tests.test_checked_sql import find_job
 from orderlens.plans import checking_sql
+from tests.support import assert_same_rows, duck_rows, find_job
 
 TIME_JOBS = [
     "first_purchase_cohorts",
