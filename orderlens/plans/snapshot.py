@@ -31,6 +31,7 @@ import hashlib
 import os
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from functools import reduce
 
@@ -147,6 +148,7 @@ def load_snapshot(
     on_step: Callable[[str], None] | None = None,
     source_format: str = "parquet",
     csv_pattern: str = "{stem}.csv",
+    parallel_tables: int = 3,
 ) -> DataFrame:
     """Load the tables under `source` into a new published version under `target`.
 
@@ -155,13 +157,14 @@ def load_snapshot(
     converted strictly; rows with unconvertible values are quarantined).
     Returns one row per table: rows_read, rows_loaded, rows_rejected.
     `on_step` is called with the name of each step before it runs (for
-    progress reporting); an exception raised there stops the load before the
-    step, as any failure would, and leaves the published snapshot unchanged.
+    progress reporting; up to `parallel_tables` tables load at once, so it may
+    be called from several threads); an exception raised there stops the
+    load, as any failure would, and leaves the published snapshot unchanged.
     """
     step = on_step or (lambda _name: None)
     version = _join(target, new_version_name())
-    counts = []
-    for ts in schema.ALL_TABLES:
+
+    def load_table(ts: schema.TableSpec) -> tuple[str, int, int, int]:
         step(f"read:{ts.name}")
         raw, unconvertible = read_source(spark, source, ts, source_format, csv_pattern)
         staging = _join(version, "_staging", ts.name)
@@ -180,7 +183,12 @@ def load_snapshot(
         loaded = spark.read.parquet(table_path(version, ts.name)).count()
         quarantined = spark.read.parquet(_join(version, QUARANTINE, ts.name)).count()
         read = raw.count() + (0 if unconvertible is None else unconvertible.count())
-        counts.append((ts.name, read, loaded, quarantined))
+        return ts.name, read, loaded, quarantined
+
+    # The tables are independent; a few load at once so that small tables do
+    # not leave the cluster idle.  Any failure surfaces here, before publishing.
+    with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
+        counts = list(pool.map(load_table, schema.ALL_TABLES))
     remove_tree(spark, _join(version, "_staging"))
     step("publish")
     report = spark.createDataFrame(counts, "table_name string, rows_read long, rows_loaded long, rows_rejected long")
