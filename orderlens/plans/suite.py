@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,13 +40,19 @@ def build_reports(t: MarketTables) -> dict[str, DataFrame]:
     }
 
 
-def run_report_suite(spark: SparkSession, snapshot: str, out: str) -> DataFrame:
-    """Write each report over `snapshot` to `out/<report>`, replacing earlier results."""
+def run_report_suite(spark: SparkSession, snapshot: str, out: str, parallel_reports: int = 3) -> DataFrame:
+    """Write each report over `snapshot` to `out/<report>`, replacing earlier results.
+
+    The reports are independent, so a few run at once.
+    """
     built = build_reports(MarketTables(spark, snapshot, validated=True))
-    counts = []
-    for name in REPORTS:
+
+    def write(name: str) -> tuple[str, int]:
         built[name].write.mode("overwrite").parquet(f"{out}/{name}")
-        counts.append((name, spark.read.parquet(f"{out}/{name}").count()))
+        return name, spark.read.parquet(f"{out}/{name}").count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_reports)) as pool:
+        counts = list(pool.map(write, REPORTS))
     return spark.createDataFrame(counts, "report_name string, row_count long")
 
 
