@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderlens.llm import decontamination, piece_lattice, simhash, suffix_dedup, toxicity
 
 FLAG_FROM = 0.3
+MAX_LABELLED = 50_000
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -26,10 +27,21 @@ def _fold(folds: int) -> F.Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds, F.lit(-1))
 
 
+def _labelled(spark: SparkSession, root: str, docs: DataFrame, label: str) -> DataFrame:
+    """Texts with their label, for about ``MAX_LABELLED`` of the labelled rows (all, if there are fewer).
+
+    Rows are chosen by a hash of their id.  Their number is bounded, so the labels are sent to the
+    documents instead of shuffling texts.
+    """
+    labels = _table(spark, root, "labels").select("doc_id", label).where(F.col(label).isNotNull())
+    share = min(1.0, MAX_LABELLED / max(labels.count(), 1))
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
 def toxicity_model(spark: SparkSession, root: str, docs: DataFrame) -> toxicity.ToxicityModel:
-    """Learn toxicity from the labelled documents outside the held-out quarter."""
-    texts = docs.select("doc_id", "text").where(_fold(4) != 2)
-    return toxicity.fit(texts.join(_table(spark, root, "labels").select("doc_id", "toxic"), "doc_id"))
+    """Learn toxicity from labelled documents outside the held-out quarter."""
+    return toxicity.fit(_labelled(spark, root, docs.where(_fold(4) != 2), "toxic"))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
