@@ -34,7 +34,7 @@ from orderlens.llm.tables import staged
 
 MIN_BYTES = 400
 GRAM = 16
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 _HIGH, _LOW = np.uint64(0xFFFFFFFF00000000), np.uint64(0xFFFFFFFF)
 
 
@@ -68,6 +68,15 @@ def pieces(data: np.ndarray, bounds: np.ndarray, min_bytes: int) -> tuple[np.nda
     return row, first - bounds[row], last - bounds[row], core.view(np.int64), whole.view(np.int64)
 
 
+def _ordered(places: np.ndarray, size: int) -> np.ndarray:
+    """Distinct places below ``size`` in order; many are read off a mask, few are sorted."""
+    if len(places) * 32 < size:
+        return np.sort(places)
+    mask = np.zeros(size, bool)
+    mask[places] = True
+    return np.flatnonzero(mask)
+
+
 def repeated_starts(text: np.ndarray, wanted: np.ndarray, min_bytes: int) -> np.ndarray:
     """Which of the wanted starts begin a string that begins at another wanted start too.
 
@@ -77,27 +86,34 @@ def repeated_starts(text: np.ndarray, wanted: np.ndarray, min_bytes: int) -> np.
     order = suffix_array(text, min_bytes)
     last, n = text[order - 1], len(text)
     first = text[order]
-    step = np.empty(n, np.int64)  # where a suffix goes when the symbol before it is put in front
-    step[np.argsort(last, kind="stable")] = np.arange(n)
-    unset = np.ones(n + 1, bool)
-    unset[[0, n]] = False
-    low, high = np.array([0]), np.array([n])
-    owner = np.full(n + 1, -1)
-    for _ in range(min_bytes):
+    step = np.empty(n, np.int32)  # where a suffix goes when the symbol before it is put in front
+    step[np.argsort(last.astype(np.uint16), kind="stable")] = np.arange(n, dtype=np.int32)
+    change = np.r_[True, first[1:] != first[:-1], True]
+    # Prefixes shorter than a packed key are read off the sorted keys; the search goes on from there.
+    depth = min(6, min_bytes)
+    packed = np.zeros(n, np.int64)
+    for i in range(depth):
+        packed[: n - i] += text[i:].astype(np.int64) << (10 * (depth - 1 - i))
+    packed = packed[order]
+    unset = np.r_[False, packed[1:] == packed[:-1], False]
+    packed >>= 10
+    bounds = np.flatnonzero(~unset)
+    fresh = np.r_[packed[1:] == packed[:-1], False][bounds[1:] - 1]
+    low, high = bounds[:-1][fresh], bounds[1:][fresh]
+    owner = np.full(n + 1, -1, np.int32)
+    for _ in range(depth, min_bytes):
         size = high - low
         target = step[ft.ranges(low, size)]
-        group = np.repeat(np.arange(len(low)), size)
+        group = np.repeat(np.arange(len(low), dtype=np.int32), size)
         owner[target] = group
-        after = np.minimum(target + 1, n - 1)
-        right = (owner[target + 1] != group) | (first[after] != first[target])
-        left = (owner[target - 1] != group) | (first[target - 1] != first[target])
-        owner[target] = -1
-        ends, begins = np.sort(target[right]) + 1, np.sort(target[left])
+        ends = _ordered(target[(owner[target + 1] != group) | change[target + 1]], n) + 1
         new = unset[ends]
+        if not new.any():
+            break
+        begins = _ordered(target[(owner[target - 1] != group) | change[target]], n)
+        owner[target] = -1
         unset[ends] = False
         low, high = begins[new], ends[new]
-        if not len(low):
-            break
     # Neighbours whose common prefix was not found by now agree on min_bytes symbols.
     run = np.cumsum(~unset[:n])
     mine = np.zeros(n, bool)
