@@ -12,10 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import decontamination, piece_lattice, simhash, suffix_dedup, toxicity
+from orderlens.llm import decontamination, language_model, piece_lattice, quality, simhash, suffix_dedup, text_search, token_counts, toxicity
 
 FLAG_FROM = 0.3
 MAX_LABELLED = 50_000
+MAX_QUALITY_SAMPLE = 8_000
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -27,14 +28,14 @@ def _fold(folds: int) -> F.Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds, F.lit(-1))
 
 
-def _labelled(spark: SparkSession, root: str, docs: DataFrame, label: str) -> DataFrame:
-    """Texts with their label, for about ``MAX_LABELLED`` of the labelled rows (all, if there are fewer).
+def _labelled(spark: SparkSession, root: str, docs: DataFrame, label: str, most: int = MAX_LABELLED) -> DataFrame:
+    """Texts with their label, for about ``most`` of the labelled rows (all, if there are fewer).
 
     Rows are chosen by a hash of their id.  Their number is bounded, so the labels are sent to the
     documents instead of shuffling texts.
     """
     labels = _table(spark, root, "labels").select("doc_id", label).where(F.col(label).isNotNull())
-    share = min(1.0, MAX_LABELLED / max(labels.count(), 1))
+    share = min(1.0, most / max(labels.count(), 1))
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
@@ -101,3 +102,32 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents").select("doc_id", "text")
     groups = simhash.near_duplicate_groups(simhash.fingerprints(docs))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each document is of good quality."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    model = quality.fit(_labelled(spark, root, docs.where(_fold(5) != 0), "quality", MAX_QUALITY_SAMPLE))
+    scored = quality.score(docs, model, out_col="score")
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= FLAG_FROM).cast("int").alias("predicted"))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of each document under a byte model and under word counts."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    held_out = _fold(7) == 2
+    scored = language_model.score(docs, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def piece_counts(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:
+    """How many vocabulary pieces each document needs."""
+    pieces = piece_lattice.load_pieces(model_file or vocabulary_file())
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return token_counts.count_pieces(docs, pieces).select("doc_id", "n_pieces")
+
+
+def related_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents most like each query document; every hundredth id is a query."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return text_search.top_k(docs, docs.where(F.col("doc_id") % 100 == 0), 10)
