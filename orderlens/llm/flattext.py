@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 21
-FLUSH_KEYS = 1 << 20
+FLUSH_KEYS = 1 << 19
 
 _U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C15  # odd, hence invertible modulo 2**64
