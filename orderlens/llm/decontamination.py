@@ -150,9 +150,10 @@ def _searcher(shared, index: int, width_in: int, names: list[str]):
                 for r, w in np.unique(np.stack([row, window], axis=1), axis=0).tolist():
                     items[r].append(owners[w])
                     touched.add(r)
+            hit = np.cumsum(change) > 0  # over all rows at once, as a window may end where the next row begins
             for r in touched:
                 items[r] = sorted(set(items[r]))
-                covered = np.cumsum(np.r_[0, change[first[r] : first[r + 1]]])[1:] > 0
+                covered = hit[first[r] : first[r + 1]].copy()
                 for span in spans[r]:
                     covered[span["first"] : span["last"] + 1] = True
                 edge = np.flatnonzero(np.diff(np.r_[False, covered, False]))
