@@ -2,7 +2,7 @@
 
     python -m orderlens list
     python -m orderlens load --source DIR --target DIR [--format csv --csv-pattern '{stem}.csv']
-    python -m orderlens run JOB --root DIR [--out DIR] [--show N]
+    python -m orderlens run JOB --root DIR [--out DIR] [--state DIR] [--show N]
 
 Under ``spark-submit`` the cluster's session and settings are used; run
 directly, a local session is started.  ``run`` writes the job's result as
@@ -60,6 +60,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("job")
     run.add_argument("--root", required=True)
     run.add_argument("--out")
+    run.add_argument("--state", help="folder in which a streaming job keeps its table and progress between runs")
     run.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
 
@@ -76,7 +77,7 @@ def main(argv: list[str] | None = None) -> None:
         )
         return
     job = jobs()[args.job]
-    result = job(spark, args.root)
+    result = job(spark, args.root, folder=args.state) if args.state else job(spark, args.root)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

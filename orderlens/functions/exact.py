@@ -59,8 +59,3 @@ def percent(part: Column, whole: Column, scale: int, precision: int) -> Column:
 def exact_mean(total: Column, count: Column, scale: int = 2, precision: int = 18) -> Column:
     """Mean from a decimal sum and a count, rounded once; null when count is 0."""
     return round_ratio(total, count, scale, precision)
-
-
-def money_sum(col: Column, precision: int = 22) -> Column:
-    """Sum of a money column as decimal(precision, 2); nulls ignored."""
-    return F.sum(col).cast(DecimalType(precision, 2))

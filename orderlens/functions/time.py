@@ -14,8 +14,8 @@ MICROS_PER_HOUR = 3_600_000_000.0
 
 
 def month_text(ts: Column) -> Column:
-    """'yyyy-MM' of a timestamp."""
-    return F.format_string("%04d-%02d", F.year(ts), F.month(ts))
+    """'yyyy-MM' of a timestamp; null for null."""
+    return F.when(ts.isNotNull(), F.format_string("%04d-%02d", F.year(ts), F.month(ts)))
 
 
 def day_of(ts: Column) -> Column:
@@ -46,9 +46,9 @@ def days_between(start: Column, end: Column) -> Column:
     return micros_between(start, end) / F.lit(MICROS_PER_DAY)
 
 
-def hours_between(start: Column, end: Column) -> Column:
-    """(end - start) in hours as a double."""
-    return micros_between(start, end) / F.lit(MICROS_PER_HOUR)
+def exact_sum(micros: Column) -> Column:
+    """Sum of durations in microseconds as a decimal, which no number of rows overflows."""
+    return F.sum(micros.cast("decimal(38,0)"))
 
 
 def iso_weekday(ts: Column) -> Column:

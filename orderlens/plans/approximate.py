@@ -21,9 +21,9 @@ from orderlens.functions.time import days_between
 from orderlens.plans.reports import delivered
 from orderlens.sources.tables import MarketTables
 
-# Relative standard deviation of the distinct-count sketches: 1% keeps the
-# estimates well inside a 2-5% error budget.
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketches: half a
+# percent puts a 2% error budget at four deviations.
+DISTINCT_RSD = 0.005
 # Rank accuracy of the quantile summaries: rank error at most 1/10000.
 QUANTILE_ACCURACY = 10_000
 # Share of all item rows that makes a seller a heavy hitter (compared exactly).

@@ -10,13 +10,13 @@ each join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from orderlens.functions.exact import exact_mean, percent
 from orderlens.functions.geo import haversine_km
-from orderlens.functions.time import MICROS_PER_DAY, micros_between, month_text
+from orderlens.functions.time import MICROS_PER_DAY, exact_sum, micros_between, month_text
 from orderlens.operators.rates import late_rate
 from orderlens.plans.geography import zip_centres
 from orderlens.plans.reports import delivered, effective, is_late, priced_items
@@ -76,10 +76,10 @@ def delivery_days_by_state(spark: SparkSession, root: str) -> DataFrame:
     day = F.lit(MICROS_PER_DAY)
     return rows.groupBy(F.col("customer_state").alias("state")).agg(
         F.count(F.lit(1)).alias("delivered_orders"),
-        (F.sum(took) / F.count(took) / day).alias("mean_days"),
+        (exact_sum(took).cast("double") / F.count(took) / day).alias("mean_days"),
         (F.min(took) / day).alias("min_days"),
         (F.max(took) / day).alias("max_days"),
-        F.try_divide(F.sum(past), F.count(past)).alias("_past"),
+        F.try_divide(exact_sum(past).cast("double"), F.count(past)).alias("_past"),
     ).withColumn("mean_days_late_vs_estimate", F.col("_past") / day).drop("_past")
 
 
@@ -160,7 +160,7 @@ def same_state_delivery_share(spark: SparkSession, root: str) -> DataFrame:
     )
     return rows.groupBy((F.col("seller_state") == F.col("customer_state")).alias("same_state")).agg(
         F.sum("_units").cast("long").alias("units"),
-        (F.sum(F.col("_micros") * F.col("_units")) / F.sum("_units") / F.lit(MICROS_PER_DAY)).alias("mean_days"),
+        (exact_sum(F.col("_micros") * F.col("_units")).cast("double") / F.sum("_units") / F.lit(MICROS_PER_DAY)).alias("mean_days"),
     )
 
 
@@ -217,3 +217,43 @@ def late_rate_by_route(spark: SparkSession, root: str) -> DataFrame:
         .join(t.customers.select("customer_id", "customer_state"), "customer_id")
     )
     return late_rate(seller_states.join(population, "order_id"), ["seller_state", "customer_state"], F.col("_late"))
+
+
+UNDER_WAY_STATUSES = ("approved", "invoiced", "processing", "shipped", "delivered")
+
+
+def daily_open_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders under way at the end of each day, and how many of them were past their estimate.
+
+    An order is open from its purchase day to the day before its delivery, and overdue from its
+    estimated day on.  Each order adds a few changes, summed per day before the running total,
+    so only one row per day reaches the window.
+    """
+    ts = {c: F.col(f"order_{c}").cast("date") for c in ("purchase_timestamp", "delivered_customer_date", "estimated_delivery_date")}
+    orders = MarketTables(spark, root).orders.where(F.col("order_status").isin(*UNDER_WAY_STATUSES)).where(
+        (F.col("order_status") != "delivered") | F.col("order_delivered_customer_date").isNotNull()
+    )
+    days = orders.select(
+        ts["purchase_timestamp"].alias("bought"),
+        ts["delivered_customer_date"].alias("closed"),
+        F.greatest(ts["purchase_timestamp"], ts["estimated_delivery_date"]).alias("due"),
+    )
+    change = lambda day, opened, overdue: F.struct(day.alias("day"), F.lit(opened).alias("opened"), F.lit(overdue).alias("overdue"))
+    bought, closed, due = F.col("bought"), F.col("closed"), F.col("due")
+    changes = F.array(
+        change(bought, 1, 0),
+        change(F.greatest(bought, closed), -1, 0),
+        change(due, 0, 1),
+        change(F.greatest(due, closed), 0, -1),
+    )
+    # An order never delivered has no closing changes; greatest() would skip its null day.
+    changes = F.when(closed.isNull(), F.array(change(bought, 1, 0), change(due, 0, 1))).otherwise(changes)
+    moved = days.select(F.explode(changes).alias("c")).groupBy("c.day").agg(F.sum("c.opened").alias("opened"), F.sum("c.overdue").alias("overdue"))
+    calendar = days.agg(F.min("bought").alias("a"), F.max("bought").alias("b")).where("a is not null")
+    calendar = calendar.select(F.explode(F.sequence("a", "b")).alias("day"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return calendar.join(moved, "day", "left").select(
+        "day",
+        F.coalesce(F.sum("opened").over(so_far), F.lit(0)).alias("open_orders"),
+        F.coalesce(F.sum("overdue").over(so_far), F.lit(0)).alias("overdue_orders"),
+    )

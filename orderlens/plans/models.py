@@ -54,9 +54,9 @@ def freight_weight_linear_fit(spark: SparkSession, root: str) -> DataFrame:
     joined = per_product.join(weights, "product_id")
     sums = joined.agg(
         F.sum("k").alias("n"),
-        F.sum(F.col("k") * F.col("x")).alias("sx"),
+        F.sum((F.col("k") * F.col("x")).cast(DecimalType(38, 0))).alias("sx"),
         F.sum("y1").alias("sy"),
-        F.sum(F.col("k") * F.col("x") * F.col("x")).alias("sxx"),
+        F.sum((F.col("k") * F.col("x")).cast(DecimalType(20, 0)) * F.col("x").cast(DecimalType(10, 0))).alias("sxx"),
         F.sum(F.col("x").cast(DecimalType(20, 0)) * F.col("y1")).alias("sxy"),
         F.sum("y2").alias("syy"),
     )

@@ -24,13 +24,13 @@ from orderlens.sources.tables import MarketTables
 
 LOST_STATUSES = ("canceled", "unavailable")
 
-# Order value bands: label, inclusive lower bound, exclusive upper bound.
-VALUE_BANDS: tuple[tuple[str, int, int | None], ...] = (
-    ("<50", 0, 50),
-    ("50-100", 50, 100),
-    ("100-200", 100, 200),
-    ("200-500", 200, 500),
-    ("500+", 500, None),
+# Order value bands: label and exclusive upper bound, in ascending order.
+VALUE_BANDS: tuple[tuple[str, int | None], ...] = (
+    ("<50", 50),
+    ("50-100", 100),
+    ("100-200", 200),
+    ("200-500", 500),
+    ("500+", None),
 )
 
 
@@ -138,8 +138,8 @@ def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
 def value_band(value: Column) -> Column:
     """Label of the value band an order value falls in."""
     expr = None
-    for label, lo, hi in VALUE_BANDS:
-        cond = value >= lo if hi is None else (value >= lo) & (value < hi)
+    for label, below in VALUE_BANDS:
+        cond = value.isNotNull() if below is None else value < below
         expr = F.when(cond, label) if expr is None else expr.when(cond, label)
     return expr
 

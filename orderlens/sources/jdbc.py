@@ -23,7 +23,7 @@ def column_types(spec: schema.TableSpec) -> str:
     for col in spec.columns:
         t = col.dtype
         if isinstance(t, T.StringType):
-            db = f"VARCHAR({col.limit})" if col.limit else "VARCHAR(32000)"
+            db = f"VARCHAR({col.limit})" if col.limit else "TEXT"
         elif isinstance(t, T.DecimalType):
             db = f"DECIMAL({t.precision},{t.scale})"
         elif isinstance(t, T.ShortType):

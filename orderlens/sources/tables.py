@@ -18,7 +18,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens import schema
-from orderlens.operators.validity import valid_rows
+from orderlens.operators.validity import key_not_null, valid_rows
+
+# What the extract guarantees, so that reading a table costs no more than needed:
+# these tables hold each key once,
+UNIQUE_KEYS = {"shop_products", "shop_sellers", "shop_category_translation"}
+# and in these, rows with the same key are copies of each other.
+COPIES_ONLY = {"shop_customers", "shop_order_payments"}
 
 
 def table_path(root: str, name: str) -> str:
@@ -63,12 +69,19 @@ class MarketTables:
     def valid(self, name: str) -> DataFrame:
         """The table with exact copies once and null or conflicting keys dropped.
 
-        Keyless tables (reviews, geolocation) come back as given.
+        Keyless tables (reviews, geolocation) come back as given, and so do
+        tables with unique keys: a join on them stays one that Spark can split
+        when a seller or product is hot.  The loader checks every key itself.
         """
         if name not in self._valid:
             key = schema.spec(name).key
             df = self.raw(name)
-            self._valid[name] = valid_rows(df, key) if key and not self.validated else df
+            if not key or self.validated or name in UNIQUE_KEYS:
+                self._valid[name] = df
+            elif name in COPIES_ONLY:
+                self._valid[name] = df.where(key_not_null(key)).dropDuplicates(list(key))
+            else:
+                self._valid[name] = valid_rows(df, key)
         return self._valid[name]
 
     # Short names for the validated tables most queries start from.

@@ -1,9 +1,9 @@
 """Streaming jobs over a folder of tables, each a function of (spark, root).
 
 Each run streams the table's files with saved progress (a checkpoint) in
-the shared work folder and returns the result table read back.  A run gets
-its own output and checkpoint folder; a service that runs continuously
-passes one fixed folder so that every restart resumes from saved progress.
+the shared work folder and returns the result table read back.  A run without
+``folder`` starts afresh in a folder of its own.  With ``folder``, output and progress
+are kept there, and a later run with the same folder takes up only what is new.
 """
 
 from __future__ import annotations
@@ -22,39 +22,39 @@ def _run_folder(spark: SparkSession, job: str) -> str:
     return "/".join([work_root(spark), "orderlens", "streams", job, uuid.uuid4().hex])
 
 
-def _board(spark: SparkSession, job: str, board: DataFrame) -> DataFrame:
-    folder = _run_folder(spark, job)
+def _board(spark: SparkSession, job: str, board: DataFrame, folder: str | None) -> DataFrame:
+    folder = folder or _run_folder(spark, job)
     boards.run_board(board, f"{folder}/table", f"{folder}/checkpoint")
     return spark.read.parquet(f"{folder}/table")
 
 
-def streaming_status_counts(spark: SparkSession, root: str) -> DataFrame:
+def streaming_status_counts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Live count of distinct orders per status over the order stream."""
     orders = boards.table_stream(spark, boards.table_files(root, "shop_orders"), schema.ORDERS)
-    return _board(spark, "status_counts", boards.status_board(orders))
+    return _board(spark, "status_counts", boards.status_board(orders), folder)
 
 
-def streaming_hourly_gmv(spark: SparkSession, root: str) -> DataFrame:
+def streaming_hourly_gmv(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Hourly units and goods value from the item stream, by the order's purchase hour."""
     items = boards.table_stream(spark, boards.table_files(root, "shop_order_items"), schema.ORDER_ITEMS)
     times = boards.earliest_purchase_times(read_table(spark, root, "shop_orders"))
-    return _board(spark, "hourly_gmv", boards.hourly_value_board(items, times))
+    return _board(spark, "hourly_gmv", boards.hourly_value_board(items, times), folder)
 
 
-def streaming_late_deliveries_by_day(spark: SparkSession, root: str) -> DataFrame:
+def streaming_late_deliveries_by_day(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Daily deliveries and late deliveries from the order stream."""
     orders = boards.table_stream(spark, boards.table_files(root, "shop_orders"), schema.ORDERS)
-    return _board(spark, "late_deliveries_by_day", boards.late_delivery_board(orders))
+    return _board(spark, "late_deliveries_by_day", boards.late_delivery_board(orders), folder)
 
 
-def streaming_review_scores_daily(spark: SparkSession, root: str) -> DataFrame:
+def streaming_review_scores_daily(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Daily review volume and mean score from the review stream."""
     reviews = boards.table_stream(spark, boards.table_files(root, "shop_order_reviews"), schema.ORDER_REVIEWS)
-    return _board(spark, "review_scores_daily", boards.review_score_board(reviews))
+    return _board(spark, "review_scores_daily", boards.review_score_board(reviews), folder)
 
 
-def incremental_order_ingest(spark: SparkSession, root: str) -> DataFrame:
+def incremental_order_ingest(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Ingest the order files as a stream into a keyed orders table and return its rows."""
-    folder = _run_folder(spark, "order_ingest")
+    folder = folder or _run_folder(spark, "order_ingest")
     ingest.ingest_orders(spark, boards.table_files(root, "shop_orders"), f"{folder}/table", f"{folder}/checkpoint")
     return ingest.keyed_orders(spark, f"{folder}/table")
