@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import decontamination, language_model, piece_lattice, quality, simhash, suffix_dedup, text_search, token_counts, toxicity
+from orderlens.llm import decontamination, language_model, passage_dedup, piece_lattice, quality, simhash, suffix_dedup, text_search, token_counts, toxicity
 
 FLAG_FROM = 0.3
 MAX_LABELLED = 50_000
@@ -112,6 +112,11 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= FLAG_FROM).cast("int").alias("predicted"))
 
 
+def near_duplicate_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words or more that nearly repeat in another document, one row each."""
+    return passage_dedup.find_passages(_table(spark, root, "documents").select("doc_id", "text"))
+
+
 def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of each document under a byte model and under word counts."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
