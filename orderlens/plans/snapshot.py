@@ -138,6 +138,14 @@ def read_source(
     rejected = judged.where(F.col("_bad_value").isNotNull()).select(
         *ts.column_names, F.concat(F.lit("bad_value:"), F.col("_bad_value")).alias("reason")
     )
+    if ts.key:
+        # A good row conflicts with a bad one of the same key, so neither is loaded.
+        bad_keys = judged.where(F.col("_bad_value").isNotNull()).select(*typed_columns(ts)).select(*ts.key).distinct()
+        conflicting = good.join(bad_keys, list(ts.key), "left_semi")
+        good = good.join(bad_keys, list(ts.key), "left_anti").select(*ts.column_names)
+        rejected = rejected.unionByName(
+            conflicting.select(*[F.col(c).cast("string").alias(c) for c in ts.column_names], F.lit("key_conflict").alias("reason"))
+        )
     return good, rejected
 
 

@@ -42,13 +42,15 @@ def test_bad_values_are_quarantined_not_nulled(spark):
         "d,1,p,s,2018-02-30 10:00:00,1.00,1.00\n"
         "e, 7 ,p,s,2017-10-15 00:30:00,1.005,0.00\n"
         'f,2,p,s,,"",1.00\n'
+        "g,1,p,s,2018-01-01 10:00:00,1.00,1.00\n"
+        "g,1,q,s,2018-01-01 10:00:00,x,1.00\n"
     )
     os.makedirs(f"{folder}/order_items.csv")
     with open(f"{folder}/order_items.csv/part-0.csv", "w", encoding="utf-8") as fh:
         fh.write(items)
     text = read_csv_text(spark, f"{folder}/order_items.csv", schema.ORDER_ITEMS)
     bad = {r.column_name: r.violations for r in type_violations(text, schema.ORDER_ITEMS).collect()}
-    assert bad["price"] == 3 and bad["order_item_id"] == 1 and bad["shipping_limit_date"] == 1
+    assert bad["price"] == 4 and bad["order_item_id"] == 1 and bad["shipping_limit_date"] == 1
     for ts in schema.ALL_TABLES:
         if ts.name != "shop_order_items":
             os.makedirs(f"{folder}/{schema.csv_file_name(ts)}")
@@ -63,21 +65,23 @@ def test_bad_values_are_quarantined_not_nulled(spark):
         counts = {r.table_name: r for r in load_snapshot(spark, folder, target, source_format="csv").collect()}
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
-    assert tuple(counts["shop_order_items"])[1:] == (6, 1, 5)
+    assert tuple(counts["shop_order_items"])[1:] == (8, 1, 7)
     version = latest_version(spark, target)
     loaded = read_table(spark, version, "shop_order_items").collect()
     assert [(r.order_id, r.order_item_id, r.price, r.shipping_limit_date) for r in loaded] == [
         ("e", 7, Decimal("1.01"), datetime(2017, 10, 15, 0, 30))
     ]
     reasons = {
-        r.order_id: r.reason for r in spark.read.parquet(f"{version}/{QUARANTINE}/shop_order_items").collect()
+        r.order_id + r.product_id: r.reason for r in spark.read.parquet(f"{version}/{QUARANTINE}/shop_order_items").collect()
     }
     assert reasons == {
-        "a": "bad_value:price",
-        "b": "bad_value:price",
-        "c": "bad_value:order_item_id",
-        "d": "bad_value:shipping_limit_date",
-        "f": "bad_value:price",
+        "gp": "key_conflict",
+        "gq": "bad_value:price",
+        "ap": "bad_value:price",
+        "bp": "bad_value:price",
+        "cp": "bad_value:order_item_id",
+        "dp": "bad_value:shipping_limit_date",
+        "fp": "bad_value:price",
     }
     quarantined_text = spark.read.parquet(f"{version}/{QUARANTINE}/shop_order_items").where(F.col("order_id") == "a")
     assert quarantined_text.collect()[0].price == "1,50"
