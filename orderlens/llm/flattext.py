@@ -78,6 +78,12 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, in
         low = high
 
 
+def parts(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
+    """The batch cut into runs of rows whose texts, in the column numbered ``text``, have about ``SLICE_BYTES``."""
+    for low, high, _, _ in slices(batch.column(text)):
+        yield batch.slice(low, high - low)
+
+
 def words(data: np.ndarray, bounds: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Maximal runs of word bytes: starts, ends, and each row's first word.
 

@@ -1,8 +1,9 @@
 """SentencePiece encoding and decoding with a relational lattice.
 
 A vocabulary of scored pieces segments a text into the pieces with the highest
-total score.  No piece reaches over a space or a line break, so texts are cut into
-units there and each distinct unit of the corpus is encoded once: its substrings of
+total score.  No piece reaches over a space or a line break, nor, in most vocabularies,
+from a Latin letter to another sign.  Texts are cut into units there and each distinct
+unit of the corpus is encoded once: its substrings of
 up to the longest piece's length are exploded and joined to the piece table, the
 matches form the edges of a lattice, edges are grouped by unit, and an aggregate over
 the edges in order of their ends keeps the best path.  Among equal scores the longer
@@ -19,6 +20,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +29,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlens.llm import flattext as ft
 from orderlens.llm.tables import staged
 
 COMMON_UNITS = 1 << 17
 UNKNOWN_PENALTY = 10.0
 SPACE = "▁"
 UNIT = f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+"
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+SHORT_UNIT = f"\n|{SPACE}*[{LATIN}]+|{SPACE}*[^{SPACE}\n{LATIN}]+|{SPACE}+"
 
 
 @dataclass(frozen=True)
@@ -45,6 +50,12 @@ class Pieces:
     byte_ids: list[int]
     unknown: int
 
+    @cached_property
+    def unit(self) -> str:
+        """The pattern of the shortest units that no piece reaches across."""
+        mixed = re.compile(f"[{LATIN}][^{LATIN}]|[^{SPACE}{LATIN}][{LATIN}]")
+        return UNIT if any(mixed.search(self.texts[i]) for i in self.normal) else SHORT_UNIT
+
     def table(self, spark: SparkSession) -> DataFrame:
         rows = [(self.texts[i], i, self.scores[i]) for i in self.normal]
         return spark.createDataFrame(rows, "piece string, id int, score double")
@@ -61,9 +72,9 @@ def load_pieces(model_file: str) -> Pieces:
     return Pieces(texts, [model.get_score(i) for i in ids], normal, [i for i in ids if model.is_byte(i)], model.unk_id())
 
 
-def _units(text: F.Column) -> F.Column:
+def _units(text: F.Column, unit: str) -> F.Column:
     marked = F.concat(F.lit(SPACE), F.regexp_replace(text, " ", SPACE))
-    return F.when(text != "", F.regexp_extract_all(marked, F.lit(UNIT), F.lit(0)))
+    return F.when(text != "", F.regexp_extract_all(marked, F.lit(unit), F.lit(0)))
 
 
 def encode_units(units: DataFrame, pieces: Pieces) -> DataFrame:
@@ -138,13 +149,13 @@ def _common_cutoff(encoded: DataFrame) -> float:
 def encode(docs: DataFrame, pieces: Pieces, text_col: str = "text", out_col: str = "piece_ids") -> DataFrame:
     """The rows with the ids of their text's pieces in a new column."""
     text = F.col(text_col).cast("string")
-    counted = docs.select(F.explode(_units(text)).alias("unit")).groupBy("unit").agg(F.count(F.lit(1)).alias("n"))
+    counted = docs.select(F.explode(_units(text, pieces.unit)).alias("unit")).groupBy("unit").agg(F.count(F.lit(1)).alias("n"))
     encoded = staged(encode_units(counted, pieces))
     common = F.floor(F.log2("n") * 4) >= F.lit(_common_cutoff(encoded))
     shared = docs.sparkSession.sparkContext.broadcast(
         {r.unit: np.array(r.ids, np.int32).tobytes() for r in encoded.where(common).select("unit", "ids").toLocalIterator()}
     )
-    split = re.compile(UNIT)
+    split = re.compile(pieces.unit)
 
     def units_of(value: str | None) -> list[str]:
         return split.findall(SPACE + value.replace(" ", SPACE)) if value else []
@@ -152,8 +163,9 @@ def encode(docs: DataFrame, pieces: Pieces, text_col: str = "text", out_col: str
     def rare_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
-            found = [list({u for u in units_of(t.as_py()) if u not in known}) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.string()))], ["_key", "units"])
+            for part in ft.parts(batch, 1):
+                found = [list({u for u in units_of(t.as_py()) if u not in known}) for t in part.column(1)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.list_(pa.string()))], ["_key", "units"])
 
     key = F.unhex(F.md5(text.cast("binary")))
     rare = docs.select(key.alias("_key"), text.alias("text")).mapInArrow(rare_units, "_key binary, units array<string>")
@@ -165,7 +177,7 @@ def encode(docs: DataFrame, pieces: Pieces, text_col: str = "text", out_col: str
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        for batch in batches:
+        for batch in (part for whole in batches for part in ft.parts(whole, index)):
             runs, missing = [], []
             for value, extra in zip(batch.column(index), batch.column(batch.num_columns - 1)):
                 own = {e["unit"]: np.array(e["ids"], np.int32).tobytes() for e in extra.as_py() or ()}
