@@ -1,9 +1,10 @@
-"""SentencePiece encoding and decoding with a relational lattice.
+"""SentencePiece encoding and decoding of whole tables.
 
-A vocabulary of scored pieces segments a text into the pieces with the highest
-total score.  No piece reaches over a space or a line break, nor, in most vocabularies,
+A unigram vocabulary segments a text into the pieces with the highest total score.  The
+scores of a byte-pair vocabulary are the order of its merges: neighbouring pieces are joined,
+best score first and leftmost first among equals, until no two make a piece.  No piece reaches over a space or a line break, nor, in most vocabularies,
 from a Latin letter to another sign.  Texts are cut into units there and each distinct
-unit of the corpus is encoded once: its substrings of
+unit of the corpus is encoded once.  For a unigram vocabulary, its substrings of
 up to the longest piece's length are exploded and joined to the piece table, the
 matches form the edges of a lattice, edges are grouped by unit, and an aggregate over
 the edges in order of their ends keeps the best path.  Among equal scores the longer
@@ -21,10 +22,12 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+from sentencepiece import sentencepiece_model_pb2
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,13 +45,17 @@ SHORT_UNIT = f"\n|{SPACE}*[{LATIN}]+|{SPACE}*[^{SPACE}\n{LATIN}]+|{SPACE}+"
 
 @dataclass(frozen=True)
 class Pieces:
-    """A vocabulary: texts and scores by id, the ids of single bytes, and the unknown piece's id."""
+    """A vocabulary: texts and scores by id, the ids of single bytes, and the unknown piece's id.
+
+    ``merges`` tells that the scores order merges, as in byte-pair vocabularies.
+    """
 
     texts: list[str]
     scores: list[float]
     normal: list[int]
     byte_ids: list[int]
     unknown: int
+    merges: bool = False
 
     @cached_property
     def unit(self) -> str:
@@ -69,7 +76,53 @@ def load_pieces(model_file: str) -> Pieces:
     normal = [i for i in ids if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i) or model.is_unused(i))]
     if crossing := [texts[i] for i in normal if re.search(f"[^{SPACE}]{SPACE}|\n", texts[i])]:
         raise ValueError(f"pieces reach across words or lines: {crossing[:5]}")
-    return Pieces(texts, [model.get_score(i) for i in ids], normal, [i for i in ids if model.is_byte(i)], model.unk_id())
+    proto = sentencepiece_model_pb2.ModelProto.FromString(model.serialized_model_proto())
+    kind = proto.trainer_spec.model_type
+    if kind not in (proto.trainer_spec.UNIGRAM, proto.trainer_spec.BPE):
+        raise ValueError("only unigram and byte-pair vocabularies are supported")
+    merges = kind == proto.trainer_spec.BPE
+    if merges and any(p.type in (p.USER_DEFINED, p.UNUSED) for p in proto.pieces):
+        raise ValueError("byte-pair vocabularies with user-defined or unused pieces are not supported")
+    return Pieces(texts, [model.get_score(i) for i in ids], normal, [i for i in ids if model.is_byte(i)], model.unk_id(), merges)
+
+
+def merged(word: str, scores: dict[str, float]) -> list[str]:
+    """The word's characters, joined to pieces in the order of the pieces' scores."""
+    parts, size = list(word), len(word)
+    after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+    heap = [(-scores[both], i, both) for i, both in enumerate(map(str.__add__, parts, parts[1:])) if both in scores]
+    heapify(heap)
+    while heap:
+        _, i, both = heappop(heap)
+        j = after[i]
+        if not parts[i] or j == size or parts[i] + parts[j] != both:
+            continue  # one of the two has been joined to another neighbour
+        parts[i], parts[j] = both, ""
+        after[i] = k = after[j]
+        if k < size:
+            before[k] = i
+            if (new := both + parts[k]) in scores:
+                heappush(heap, (-scores[new], i, new))
+        if (h := before[i]) >= 0 and (new := parts[h] + both) in scores:
+            heappush(heap, (-scores[new], h, new))
+    return [p for p in parts if p]
+
+
+def _merge_units(units: DataFrame, pieces: Pieces) -> DataFrame:
+    """``encode_units`` for vocabularies whose scores order merges."""
+    scores = {pieces.texts[i]: pieces.scores[i] for i in pieces.normal}
+    shared = units.sparkSession.sparkContext.broadcast((scores, {pieces.texts[i]: [i] for i in pieces.normal}, pieces.byte_ids, pieces.unknown))
+    index = units.columns.index("unit")
+    schema = T.StructType([*units.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType()))])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores, known, codes, unknown = shared.value
+        spelled = lambda p: [codes[b] for b in p.encode()] if codes else [unknown]
+        for batch in batches:
+            ids = [[i for p in merged(u, scores) for i in known.get(p) or spelled(p)] for u in batch.column(index).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.list_(pa.int32()))], schema.names)
+
+    return units.mapInArrow(run, schema)
 
 
 def _units(text: F.Column, unit: str) -> F.Column:
@@ -79,6 +132,8 @@ def _units(text: F.Column, unit: str) -> F.Column:
 
 def encode_units(units: DataFrame, pieces: Pieces) -> DataFrame:
     """Add ``ids``, the best pieces, to a table with distinct non-empty texts in ``unit``."""
+    if pieces.merges:
+        return _merge_units(units, pieces)
     table = pieces.table(units.sparkSession)
     longest = max((len(pieces.texts[i]) for i in pieces.normal), default=1)
     worst = min((pieces.scores[i] for i in pieces.normal), default=0.0) - UNKNOWN_PENALTY

@@ -1,8 +1,9 @@
-"""How many pieces a unigram vocabulary needs for each text, without keeping the pieces.
+"""How many vocabulary pieces each text needs, without keeping the pieces.
 
-An Aho-Corasick automaton lists every vocabulary piece inside a word in one pass, and
+For a unigram vocabulary, an Aho-Corasick automaton lists every vocabulary piece inside a word in one pass, and
 dynamic programming carries the best score and its number of pieces to each position.  Ties
-go to the longer last piece, as in the SentencePiece library.  A character without a piece counts
+go to the longer last piece, as in the SentencePiece library.  For a byte-pair vocabulary, the
+pieces of a word are merged in the order of their scores.  A character without a piece counts
 as its UTF-8 bytes, or as one unknown piece if the vocabulary has none for bytes.
 
 Words repeat, so a task remembers the counts of those it has met, up to a fixed number at
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from orderlens.llm.piece_lattice import SPACE, UNIT, UNKNOWN_PENALTY, Pieces
+from orderlens.llm.piece_lattice import SPACE, UNIT, UNKNOWN_PENALTY, Pieces, merged
 
 REMEMBERED_WORDS = 1 << 19
 
@@ -70,15 +71,30 @@ class PieceCounter(dict):
         return counts[-1]
 
 
+class MergeCounter(dict):
+    """Piece counts of words under a vocabulary whose scores order merges, worked out when first asked for."""
+
+    def __init__(self, pieces: dict[str, float], has_bytes: bool) -> None:
+        super().__init__()
+        self.pieces, self.has_bytes = pieces, has_bytes
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        self[word] = count = sum(len(p.encode()) if self.has_bytes and p not in self.pieces else 1 for p in merged(word, self.pieces))
+        return count
+
+
 def count_pieces(docs: DataFrame, pieces: Pieces, text_col: str = "text", out_col: str = "n_pieces") -> DataFrame:
     """The rows with the number of pieces of their text; ``out_col`` must not exist yet."""
     shared = docs.sparkSession.sparkContext.broadcast(({pieces.texts[i]: pieces.scores[i] for i in pieces.normal}, bool(pieces.byte_ids)))
     index = docs.columns.index(text_col)
     schema = T.StructType([*docs.schema.fields, T.StructField(out_col, T.LongType())])
     split = re.compile(UNIT)
+    counter = MergeCounter if pieces.merges else PieceCounter
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = PieceCounter(*shared.value)
+        count = counter(*shared.value)
         for batch in batches:
             found = np.zeros(batch.num_rows, np.int64)
             for row, text in enumerate(batch.column(index)):
