@@ -12,6 +12,9 @@ one document or in two.  Three steps find all of them exactly:
    sorted, and backward extension on its Burrows-Wheeler transform, breadth first,
    yields the common prefixes of neighbouring suffixes in increasing length.  It
    stops at ``min_bytes``: neighbours without a length by then share at least that.
+   Half strings with more pieces than a shard holds are settled by grouped counts
+   instead: first of blocks of neighbouring starts, then of the single starts in
+   blocks that agree in part.
 3. The repeats found are laid over each document and merged.
 
 Texts are UTF-8 bytes; null reads as empty.  Copies of a text of at least ``min_bytes``
@@ -21,6 +24,7 @@ are removed whole, like any repeat: no occurrence is kept.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +45,8 @@ _HIGH, _LOW = np.uint64(0xFFFFFFFF00000000), np.uint64(0xFFFFFFFF)
 def pieces(data: np.ndarray, bounds: np.ndarray, min_bytes: int) -> tuple[np.ndarray, ...]:
     """Runs of starts with the same position of the smallest hash.
 
-    Returns row, first start, last start (from the row's beginning), and the keys of the
-    half string after the position and of the whole piece.
+    Returns row, first start, last start (from the row's beginning), the bytes between the first
+    start and the position, and the keys of the half string after the position and of the whole piece.
     """
     half, n = min_bytes // 2, len(data)
     sums = ft.prefix_sums(data)
@@ -59,13 +63,13 @@ def pieces(data: np.ndarray, bounds: np.ndarray, min_bytes: int) -> tuple[np.nda
     row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     start = np.flatnonzero(np.arange(n) + min_bytes <= bounds[1:][row])
     if not len(start):
-        return (np.zeros(0, np.int64),) * 5
+        return (np.zeros(0, np.int64),) * 6
     place = (least[start] & _LOW).astype(np.int64)
     head = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]) | (start[1:] != start[:-1] + 1)])
     first, last, place = start[head], start[np.r_[head[1:], len(start)] - 1], place[head]
     whole = ft.mix(ft.span_keys(sums, first, last + min_bytes) + (place - first).astype(np.uint64))
     core, row = ft.span_keys(sums, place, place + half), row[first]
-    return row, first - bounds[row], last - bounds[row], core.view(np.int64), whole.view(np.int64)
+    return row, first - bounds[row], last - bounds[row], place - first, core.view(np.int64), whole.view(np.int64)
 
 
 def _ordered(places: np.ndarray, size: int) -> np.ndarray:
@@ -162,6 +166,52 @@ def _resolver(min_bytes: int):
     return run
 
 
+def _blocks(width: int, min_bytes: int):
+    """Tasks that cut pieces into blocks of up to ``width`` starts, aligned by their distance to the core.
+
+    ``part`` is the key of what all strings of a block share, ``kind`` that of all its text.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(i, 1024) for b in batches for i in range(0, b.num_rows, 1024)):
+            texts = batch.column(4).to_pylist()
+            begin = np.cumsum([0, *map(len, texts)])[:-1]
+            sums = ft.prefix_sums(np.frombuffer(b"".join(texts), np.uint8))
+            ahead, low, high = (batch.column(i).to_numpy().astype(np.int64) for i in (1, 2, 3))
+            nearest = (ahead - high) // width
+            number = (ahead - low) // width - nearest + 1
+            row, block = np.repeat(np.arange(len(texts)), number), ft.ranges(nearest, number)
+            top = ahead[row] - block * width
+            bottom = top - width + 1
+            first, last, begin = np.maximum(low[row], bottom), np.minimum(high[row], top), begin[row]
+            part = ft.mix(ft.span_keys(sums, begin + top, begin + bottom + min_bytes) + block.astype(np.uint64))
+            kind = ft.mix(ft.span_keys(sums, begin + first, begin + last + min_bytes) + (first - bottom).astype(np.uint64))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(row)), *map(pa.array, (first, last, part.view(np.int64), kind.view(np.int64)))],
+                ["piece", "first", "last", "part", "kind"],
+            )
+
+    return run
+
+
+def _settle_crowded(crowded: DataFrame, min_bytes: int) -> DataFrame:
+    """The repeats of pieces whose core has too many others for one task; ``crowded`` has ``piece``, ``ahead`` and ``bytes``."""
+    made = "piece long, first long, last long, part long, kind long"
+    top = (F.octet_length("bytes") - min_bytes).cast("long")
+    whole = crowded.select("piece", "ahead", F.lit(0).cast("long").alias("first"), top.alias("last"), "bytes")
+    blocks = staged(whole.mapInArrow(_blocks(isqrt(min_bytes // 2 + 1), min_bytes), made))
+    kinds = staged(blocks.groupBy("part", "kind").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("piece", "first", "last")).alias("at")))
+    mixed = kinds.groupBy("part").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("part")
+    # One block of each kind stands for all of them when its strings are compared with other kinds.
+    unsettled = kinds.join(mixed, "part", "left_semi").select("at.*")
+    singles = crowded.join(unsettled, "piece").select("piece", "ahead", "first", "last", "bytes")
+    singles = staged(singles.mapInArrow(_blocks(1, min_bytes), made))
+    often = singles.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("part")
+    found = blocks.join(kinds.where("n > 1").select("part", "kind"), ["part", "kind"], "left_semi").select("piece", "first", "last")
+    found = found.unionByName(singles.join(often, "part", "left_semi").select("piece", "first", "last"))
+    return found.groupBy("piece").agg(F.collect_list(F.struct("first", "last")).alias("repeats"))
+
+
 def find_repeats(docs: DataFrame, text_col: str = "text", min_bytes: int = MIN_BYTES) -> DataFrame:
     """Texts that hold repeated strings, as ``text_key`` (their MD5), with the starts of those strings.
 
@@ -173,24 +223,32 @@ def find_repeats(docs: DataFrame, text_col: str = "text", min_bytes: int = MIN_B
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, data, bounds in ft.slices(batch.column(1)):
-                row, first, last, core, whole = pieces(data, bounds, min_bytes)
+                row, first, last, ahead, core, whole = pieces(data, bounds, min_bytes)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row + low)), *map(pa.array, (first, last, core, whole))],
-                    ["text_key", "first", "last", "core", "piece"],
+                    [batch.column(0).take(pa.array(row + low)), *map(pa.array, (first, last, ahead, core, whole))],
+                    ["text_key", "first", "last", "ahead", "core", "piece"],
                 )
 
-    cuts = staged(texts.mapInArrow(cut, "text_key binary, first long, last long, core long, piece long"))
+    cuts = staged(texts.mapInArrow(cut, "text_key binary, first long, last long, ahead long, core long, piece long"))
     shared = staged(cuts.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core"))
     cuts = staged(cuts.join(shared, "core", "left_semi"))
-    kinds = staged(cuts.groupBy("core", "piece").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("text_key", "first", "last")).alias("at")))
-    mixed = kinds.groupBy("core").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("core")
-    open_pieces = kinds.join(mixed, "core").select("core", "piece", "at.*")
-
-    wanted = staged(open_pieces.groupBy("text_key").agg(F.collect_list(F.struct("core", "piece", "first", "last")).alias("cuts")))
-    source = texts.join(wanted, "text_key").select("text", F.explode("cuts").alias("c"))
-    span = F.substring(F.col("text").cast("binary"), F.col("c.first").cast("int") + 1, (F.col("c.last") - F.col("c.first")).cast("int") + min_bytes)
-    shards = source.select("c.core", "c.piece", span.alias("bytes")).dropDuplicates(["core", "piece"])
+    kinds = staged(cuts.groupBy("core", "piece").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("text_key", "first", "last", "ahead")).alias("at")))
+    size = F.sum(F.col("at.last") - F.col("at.first") + min_bytes)
+    mixed = staged(kinds.groupBy("core").agg(F.count(F.lit(1)).alias("kinds"), size.alias("size")).where("kinds > 1").select("core", "size"))
+
+    def with_bytes(cores: DataFrame) -> DataFrame:
+        """One piece of each kind of these cores, with its text."""
+        open_pieces = kinds.join(cores.select("core"), "core").select("core", "piece", "at.*")
+        wanted = staged(open_pieces.groupBy("text_key").agg(F.collect_list(F.struct("core", "piece", "first", "last", "ahead")).alias("cuts")))
+        source = texts.join(wanted, "text_key").select("text", F.explode("cuts").alias("c"))
+        span = F.substring(F.col("text").cast("binary"), F.col("c.first").cast("int") + 1, (F.col("c.last") - F.col("c.first")).cast("int") + min_bytes)
+        return source.select("c.core", "c.piece", "c.ahead", span.alias("bytes")).dropDuplicates(["core", "piece"])
+
+    shards = with_bytes(mixed.where(F.col("size") <= SHARD_BYTES)).select("core", "piece", "bytes")
     decided = shards.repartition("core").sortWithinPartitions("core").mapInArrow(_resolver(min_bytes), "piece long, repeats array<struct<first:long,last:long>>")
+    crowded = mixed.where(F.col("size") > SHARD_BYTES)
+    if not crowded.isEmpty():
+        decided = decided.unionByName(_settle_crowded(staged(with_bytes(crowded).select("piece", "ahead", "bytes")), min_bytes))
 
     # A piece that occurs twice repeats throughout, whatever its shard says of single ones.
     verdicts = kinds.join(staged(decided), "piece", "left").where("n > 1 or size(repeats) > 0")
