@@ -58,8 +58,9 @@ LOWER[0x41:0x5B] += 32
 
 
 def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a string column and the bounds of its rows."""
-    column = column.fill_null("").cast(pa.large_string())
+    """The bytes of a string or binary column and the bounds of its rows."""
+    binary = pa.types.is_binary(column.type)
+    column = column.fill_null(b"" if binary else "").cast(pa.large_binary() if binary else pa.large_string())
     _, offsets, data = column.buffers()
     if len(column) == 0 or offsets is None:
         return np.zeros(0, np.uint8), np.zeros(len(column) + 1, np.int64)

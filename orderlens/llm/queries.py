@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import decontamination, language_model, passage_dedup, piece_lattice, quality, simhash, suffix_dedup, text_search, token_counts, toxicity
+from orderlens.llm import byte_pairs, decontamination, language_model, manifest, passage_dedup, piece_lattice, quality, simhash, suffix_dedup, text_search, token_alignment, token_counts, toxicity
 
 FLAG_FROM = 0.3
 MAX_LABELLED = 50_000
@@ -136,3 +136,41 @@ def related_documents(spark: SparkSession, root: str) -> DataFrame:
     """The ten documents most like each query document; every hundredth id is a query."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
     return text_search.top_k(docs, docs.where(F.col("doc_id") % 100 == 0), 10)
+
+
+def byte_pair_encoding(spark: SparkSession, root: str, rank_file: str | None = None) -> DataFrame:
+    """Each document's byte-pair tokens, counted and hashed, and a hash of what they decode to."""
+    ranks = byte_pairs.load_ranks(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    docs = _table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    decoded = byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks)
+    return decoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """A proof for each document that it belongs to the table, checked after every second text lost its line breaks."""
+    docs = _table(spark, root, "documents")
+    digest = lambda text: manifest.record_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    proven = manifest.with_proofs(docs.select("doc_id", "source", digest(F.col("text")).alias("leaf"), digest(tampered).alias("tampered")))
+    siblings = F.aggregate("proof", F.lit(b""), lambda joined, run: F.concat(joined, run["left"], run["right"]))
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), manifest.folded(F.col("tampered"), F.col("proof")).alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def tokenizer_alignment(spark: SparkSession, root: str, byte_file: str | None = None, piece_file: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of a piece vocabulary line up in each document."""
+    first = token_alignment.load_byte_vocabulary(byte_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    with open(piece_file or vocabulary_file(), "rb") as file:
+        second = file.read()
+    aligned = token_alignment.align_tokens(_table(spark, root, "documents").select("doc_id", "text"), first, second)
+    digest = F.when(F.col("n_groups") == 0, "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    counted = token_alignment.count_links(aligned.select("doc_id", "n_first", "n_second", "n_groups", digest.alias("groups_sha256"), "links"))
+    return counted.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", *token_alignment.SUMS, "groups_sha256"
+    )
