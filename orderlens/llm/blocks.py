@@ -18,7 +18,7 @@ from pyspark import TaskContext
 
 from orderlens.llm import flattext as ft
 
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 24
 
 
 def blocks(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[int, list[pa.RecordBatch]]]:

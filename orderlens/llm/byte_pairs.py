@@ -6,8 +6,8 @@ that each distinct one is encoded once, in one place; its ids are then joined ba
 documents that hold it, which put them in the order of their words.
 
 Documents are handled in blocks (see ``blocks``): a block sends each of its distinct words once
-and keeps only their order.  So a word has at most one row per block, however frequent
-it is, and no text is shuffled.
+and keeps only their order.  Words are dealt into buckets by a checksum, and each bucket is
+encoded by one task.  So a frequent word costs one entry per block, and no text is shuffled.
 
 A null text has null ids and an empty text has none.  Rows may repeat and may lack an id.
 """
@@ -15,6 +15,8 @@ A null text has null ids and an empty text has none.  Rows may repeat and may la
 from __future__ import annotations
 
 import base64
+import json
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
@@ -40,23 +42,25 @@ def load_ranks(rank_file: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+REMEMBERED_WORDS = 1 << 20
+
+
 def word_encoder(ranks: dict[bytes, int]) -> tiktoken.Encoding:
     """Encodes every text as a single word."""
     return tiktoken.Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
 
 
-def _numbered(block: list[pa.RecordBatch], text: int, pattern: regex.Pattern) -> tuple[list[str], list[np.ndarray | None]]:
-    """The distinct words of a block in the order of their codes, and the codes of each text's words."""
+def _numbered(block: list[pa.RecordBatch], text: int, pattern: regex.Pattern) -> tuple[list[str], list[bytes | None]]:
+    """The distinct words of a block in the order of their codes, and the packed codes of each text's words."""
     numbers = defaultdict(count().__next__)
     found = []
-    for batch in block:
-        for value in batch.column(text):
-            value = value.as_py()
-            found.append(None if value is None else np.fromiter(map(numbers.__getitem__, pattern.findall(value)), np.int64))
-    codes = by_frequency(np.concatenate([f for f in found if f is not None] or [np.zeros(0, np.int64)]), len(numbers))
+    for value in (v for batch in block for v in batch.column(text)):
+        value = value.as_py()
+        found.append(None if value is None else np.fromiter(map(numbers.__getitem__, pattern.findall(value)), np.int32))
+    codes = by_frequency(np.concatenate([np.zeros(0, np.int32), *(f for f in found if f is not None)]), len(numbers))
     words = np.empty(len(numbers), object)
     words[codes] = list(numbers)
-    return words.tolist(), [None if f is None else codes[f] for f in found]
+    return words.tolist(), [None if f is None else pack(codes[f]) for f in found]
 
 
 def encode(
@@ -66,62 +70,77 @@ def encode(
 
     A column that is already named ``out_col`` is replaced too.
     """
+    spark = docs.sparkSession
     rest = [c for c in docs.columns if c not in (text_col, out_col)]
     rows = docs.select(F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in rest]).alias("row"), F.col(f"`{text_col}`").cast("string").alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    row = T.StructField("row", rows.schema["row"].dataType)
+    shared = spark.sparkContext.broadcast(ranks)
+    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = regex.compile(pattern)
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Yields two kinds of rows: documents, for their block, and the words of a block, for their bucket."""
+        words_of = regex.compile(pattern)
         for key, block in blocks(batches, 1):
-            packed = iter([None if c is None else pack(c) for c in _numbered(block, 1, split)[1]])
+            words, texts = _numbered(block, 1, words_of)
             for batch in block:
-                columns = [pa.array([key] * batch.num_rows, pa.int64()), batch.column(0), pa.array([next(packed) for _ in range(batch.num_rows)], pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["block", "row", "words"])
-
-    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = regex.compile(pattern)
-        for key, block in blocks(batches, 0):
-            words = _numbered(block, 0, split)[0]
-            columns = [pa.array(words, pa.string()), pa.array([key] * len(words), pa.int64()), pa.array(np.arange(len(words), dtype=np.int32))]
-            yield pa.RecordBatch.from_arrays(columns, ["word", "block", "code"])
+                size = batch.num_rows
+                columns = [pa.array([key] * size, pa.int64()), batch.column(0), pa.array(texts[:size], pa.binary()), pa.nulls(size, pa.int64()), pa.nulls(size, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
+                texts = texts[size:]
+            bucket = np.array([zlib.crc32(w.encode()) % buckets for w in words], np.int64)
+            order = np.argsort(bucket, kind="stable")
+            routes, first = np.unique(bucket[order], return_index=True)
+            groups = np.split(order, first[1:]) if len(order) else []
+            columns = [
+                pa.array(routes),
+                pa.nulls(len(groups), batch.column(0).type),
+                pa.array([pack(g) for g in groups], pa.binary()),
+                pa.array([key] * len(groups), pa.int64()),
+                pa.array([zlib.compress(json.dumps([words[i] for i in g], ensure_ascii=False).encode(), 1) for g in groups], pa.binary()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Equal words come one after another."""
-        encoder = word_encoder(shared.value)
-        word, ids = None, b""
+        """Encodes each word when it first comes; all blocks that hold it send it here."""
+        encoder, known = word_encoder(shared.value), {}
         for batch in batches:
-            column = []
-            for found in batch.column(0).to_pylist():
-                if found != word:
-                    word, ids = found, np.array(encoder.encode_ordinary(found), np.int32).tobytes()
-                column.append(ids)
-            yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(2), pa.array(column, pa.binary())], ["block", "code", "ids"])
-
-    row = rows.schema["row"]
-    ordered = rows.mapInArrow(orders, T.StructType([T.StructField("block", T.LongType()), row, T.StructField("words", T.BinaryType())]))
-    words = rows.select("text").mapInArrow(distinct_words, "word string, block long, code int")
-    encoded = words.repartition("word").sortWithinPartitions("word").mapInArrow(encode_words, "block long, code int, ids binary")
+            for part in batch.filter(batch.column(4).is_valid()).to_pylist():
+                ids = []
+                for word in json.loads(zlib.decompress(part["words"])):
+                    if word not in known:
+                        if len(known) >= REMEMBERED_WORDS:
+                            known.clear()
+                        known[word] = encoder.encode_ordinary(word)
+                    ids.append(known[word])
+                sizes, flat = np.array([len(i) for i in ids]), np.array([i for word in ids for i in word])
+                columns = [pa.array([x]) for x in (part["block"], part["codes"], pack(sizes), pack(flat))]
+                yield pa.RecordBatch.from_arrays(columns, ["block", "codes", "sizes", "ids"])
+
+    schema = T.StructType([T.StructField("route", T.LongType()), row, *T.StructType.fromDDL("codes binary, block long, words binary").fields])
+    # Both uses below read the same shuffle.
+    sent = rows.mapInArrow(split, schema).repartition("route")
+    encoded = sent.mapInArrow(encode_words, "block long, codes binary, sizes binary, ids binary")
     result = T.StructType([row, T.StructField("ids", T.ArrayType(T.IntegerType()))])
-    joined = ordered.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(_in_order, result)
+    joined = sent.groupBy("route").cogroup(encoded.groupBy("block")).applyInArrow(_in_order, result)
     return joined.select(*[F.col(f"row.`{c}`") for c in rest], F.col("ids").alias(out_col))
 
 
 def _in_order(docs: pa.Table, words: pa.Table) -> pa.Table:
     """Put the ids of a block's words in the order of the words in its documents."""
-    words = words.sort_by("code")
-    found = words["ids"].combine_chunks() if words.num_rows else pa.array([], pa.binary())
-    sizes = np.array([len(i) // 4 for i in found.to_pylist()], np.int64)
-    ids = np.frombuffer(b"".join(found.to_pylist()), np.int32)
-    starts = np.cumsum(sizes) - sizes
+    docs = docs.filter(docs["words"].is_null())
+    unpacked = lambda column: np.concatenate([np.zeros(0, np.int64), *map(unpack, words[column].to_pylist())]).astype(np.int64)
+    codes, sizes, ids = map(unpacked, ("codes", "sizes", "ids"))
+    starts, lengths = np.zeros((2, len(codes)), np.int64)
+    starts[codes], lengths[codes] = np.cumsum(sizes) - sizes, sizes
     lists = []
-    for packed in docs["words"].to_pylist():
-        codes = None if packed is None else unpack(packed)
-        if codes is not None and len(codes) and codes.max() >= len(sizes):
+    for packed in docs["codes"].to_pylist():
+        found = None if packed is None else unpack(packed)
+        if found is not None and len(found) and found.max() >= len(codes):
             raise ValueError("the documents changed while they were encoded; write them to a table first")
-        lists.append(None if codes is None else ids[ft.ranges(starts[codes], sizes[codes])])
+        lists.append(None if found is None else ids[ft.ranges(starts[found], lengths[found])].astype(np.int32))
     bounds = np.cumsum([0, *(0 if i is None else len(i) for i in lists)])
     flat = np.concatenate([np.zeros(0, np.int32), *(i for i in lists if i is not None)])
-    column = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat), mask=pa.array([i is None for i in lists]))
+    column = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat), mask=pa.array([i is None for i in lists], pa.bool_()))
     return pa.table({"row": docs["row"], "ids": column})
 
 
