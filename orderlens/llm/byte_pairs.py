@@ -161,7 +161,9 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_id
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.array(shared.value, pa.binary())
         for batch in batches:
-            texts = [b"".join(table.take(ids.values).to_pylist()) if ids.is_valid else None for ids in batch.column(index)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], schema.names)
+            lists = batch.column(index)
+            bounds = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()])
+            data, ends = ft.column_bytes(table.take(lists.flatten()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, ft.binary_column(ends[bounds], data, lists.is_null())], schema.names)
 
     return rows.mapInArrow(run, schema)

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
 FLUSH_KEYS = 1 << 19
@@ -68,6 +69,13 @@ def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), bounds
 
 
+def binary_column(bounds: np.ndarray, data: np.ndarray, missing: pa.Array | None = None, kind: pa.DataType = pa.binary()) -> pa.Array:
+    """A column whose rows lie in ``data`` between neighbouring bounds; the rows marked ``missing`` are null."""
+    valid = None if missing is None or not missing.true_count else pc.invert(missing).buffers()[1]
+    buffers = [valid, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
+    return pa.Array.from_buffers(kind, len(bounds) - 1, buffers)
+
+
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Row ranges of about ``limit`` bytes: first row, last row + 1, bytes, row bounds."""
     data, bounds = column_bytes(column)
