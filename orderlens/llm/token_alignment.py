@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +71,11 @@ def piece_bytes(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
     return [bytes([int(t[3:5], 16)]) if model.is_byte(i) else t.replace("▁", " ").encode() for i, t in enumerate(texts)]
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values, kind="stable")
+    return values[np.r_[True, values[1:] != values[:-1]][: len(values)]]
+
+
 def token_groups(first_ends: np.ndarray, second_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The group of each token of two divisions of the same bytes, given where their tokens end.
 
@@ -104,7 +110,7 @@ class Aligner:
     def _spell(self, side: int, tokens: list[list[int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
         """Ids of all texts in a row, the bounds of each text, where tokens end, and the bytes of each text."""
         bounds = np.cumsum([0, *map(len, tokens)])
-        ids = np.fromiter((i for text in tokens for i in text), np.int32, bounds[-1])
+        ids = np.fromiter(chain.from_iterable(tokens), np.int32, bounds[-1])
         data, ends = ft.column_bytes(self.spelled[side].take(pa.array(ids)))
         raw, at = data.tobytes(), ends[bounds].tolist()
         return ids, bounds, ends[1:], [raw[a:b] for a, b in zip(at, at[1:])]
@@ -125,7 +131,7 @@ class Aligner:
         new = np.r_[True, group[1:] != group[:-1]][: len(group)]
 
         # Between two neighbouring ends lies exactly one overlapping pair.
-        cuts = np.union1d(ends, other_ends)
+        cuts = _distinct(np.concatenate([ends, other_ends]))
         left = np.searchsorted(ends, cuts)
         links = ids[left].astype(np.int64) << 32 | other_ids[np.searchsorted(other_ends, cuts)]
         link_bounds = np.searchsorted(left, bounds) * 8
@@ -144,15 +150,11 @@ class Aligner:
             pa.array(np.diff(bounds)),
             pa.array(np.diff(other_bounds)),
             pa.array(np.diff(np.r_[0, np.cumsum(new)][bounds])),
-            _column(pa.string(), at[text_bounds], text),
-            _column(pa.binary(), link_bounds, links),
+            ft.binary_column(at[text_bounds], text, kind=pa.string()),
+            ft.binary_column(link_bounds, links),
         ]
 
 
-def _column(kind: pa.DataType, bounds: np.ndarray, data: np.ndarray) -> pa.Array:
-    return pa.Array.from_buffers(kind, len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))])
-
-
 def align_tokens(docs: DataFrame, first: dict[bytes, int], second_file: bytes, text_col: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
     """The rows with their text replaced by how its tokens line up.
 
@@ -197,12 +199,11 @@ def count_links(aligned: DataFrame, links_col: str = "links") -> DataFrame:
             pairs, found = np.unique(links, return_inverse=True)
             codes = by_frequency(found, len(pairs))
             found, bounds = codes[found], np.cumsum([0, *np.concatenate([np.diff(at) for _, at in flat]) // 8])
-            ordered, holders = np.empty_like(pairs), np.zeros(len(pairs), np.int32)
+            ordered = np.empty_like(pairs)
             ordered[codes] = pairs
-            packed = []
-            for low, high in zip(bounds, bounds[1:]):
-                holders[np.unique(found[low:high])] += 1
-                packed.append(pack(found[low:high]))
+            packed = [pack(found[low:high]) for low, high in zip(bounds, bounds[1:])]
+            once = _distinct(np.repeat(np.arange(len(packed)), np.diff(bounds)) << 32 | found)
+            holders = np.bincount(once & 0xFFFFFFFF, minlength=len(pairs)).astype(np.int32)
             distinct = pa.StructArray.from_arrays([pa.array(ordered), pa.array(holders)], fields=list(kind))
             done = 0
             for batch in block:
