@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -60,3 +60,37 @@ def payment_item_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return both.where(F.col("items_value") != F.col("paid_value")).withColumn(
         "difference", (F.col("paid_value") - F.col("items_value")).cast(MONEY_TOTAL)
     )
+
+
+def split_among_sellers(items: DataFrame, payments: DataFrame) -> DataFrame:
+    """What buyers paid for each order, divided among its sellers to the cent.
+
+    Parts are in proportion to what each seller sold in the order, or equal if that adds up to nothing.
+    They are rounded down, and the cents left over go one each to the parts that lost most.
+    """
+    whole, money = DecimalType(38, 0), DecimalType(22, 2)
+    cents = lambda amount: (amount * 100).cast(whole)
+    paid = payments.groupBy("order_id").agg(F.sum("payment_value").alias("_paid"))
+    sold = items.groupBy("order_id", "seller_id").agg(F.coalesce(F.sum(F.col("price") + F.col("freight_value")), F.lit(Decimal("0.00"))).alias("_value"))
+    order = Window.partitionBy("order_id")
+    sold = sold.withColumn("_all", F.sum("_value").over(order))
+    weight = F.when(F.col("_all") == 0, F.lit(Decimal(1)).cast(whole)).otherwise(cents(F.col("_value")))
+    parts = paid.join(sold.withColumn("_weight", weight).withColumn("_weights", F.sum("_weight").over(order).cast(whole)), "order_id", "left")
+    share = (cents(F.col("_paid")) * F.col("_weight")).cast(whole)
+    parts = parts.withColumn("_lost", F.pmod(share, "_weights").cast(whole)).withColumn("_part", ((share - F.col("_lost")) / F.col("_weights")).cast(whole))
+    left_over = cents(F.col("_paid")) - F.sum("_part").over(order)
+    place = F.row_number().over(order.orderBy(F.desc("_lost"), "seller_id"))
+    parts = parts.withColumn("_left", left_over).withColumn("_place", place)
+    part = (F.col("_part") + F.when(F.col("_place") <= F.col("_left"), 1).otherwise(0)) * F.lit(Decimal("0.01"))
+    return parts.select(
+        "order_id",
+        "seller_id",
+        F.coalesce("_value", F.lit(Decimal("0.00"))).cast(money).alias("seller_value"),
+        F.when(F.col("_weight").isNull(), F.col("_paid")).otherwise(part).cast(money).alias("paid_share"),
+    )
+
+
+def seller_payment_split(spark: SparkSession, root: str) -> DataFrame:
+    """Settlement: each seller's part of what was paid for an order; no cent is lost or made up."""
+    t = MarketTables(spark, root)
+    return split_among_sellers(t.items, t.payments)

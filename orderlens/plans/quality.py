@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens import schema
+from orderlens.sources.coercion import type_violations
+from orderlens.sources.csv_dialect import read_csv_text
 from orderlens.sources.tables import MarketTables
 
 SINGLE_KEY_TABLES = ("shop_orders", "shop_customers", "shop_products", "shop_sellers", "shop_category_translation")
@@ -245,3 +247,9 @@ def product_catalog_completeness(spark: SparkSession, root: str) -> DataFrame:
         ).alias("missing_dimensions"),
         F.count_if(F.col("product_weight_g") == 0).alias("zero_weight"),
     )
+
+
+def extract_type_violations(spark: SparkSession, extract: str, csv_pattern: str = "{stem}.csv") -> DataFrame:
+    """Values of a CSV extract that do not fit their column's declared type, before it is loaded."""
+    read = lambda ts: read_csv_text(spark, f"{extract.rstrip('/')}/{schema.csv_file_name(ts, csv_pattern)}", ts)
+    return union_all([type_violations(read(ts), ts) for ts in schema.ALL_TABLES])

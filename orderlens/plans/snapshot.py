@@ -16,9 +16,11 @@ under the snapshot location and, only after all nine tables and the
 quarantine are written, adds a one-row ``_published`` marker.  Readers take
 the newest version that has a marker.  A run that stops half-way leaves an
 unmarked folder that no reader ever looks at, so the previous snapshot keeps
-being served and a rerun simply publishes a fresh, complete version.  Nothing
-is deleted: a later clean-up can remove unmarked folders older than the
-newest published one.
+being served and a rerun simply publishes a fresh, complete version.
+
+``SnapshotStore`` remembers the versions that it wrote and removes those that a
+newer one has replaced, and what its stopped loads left behind.  Versions of other
+programs stay: an unmarked one may be a load that is still running.
 
 The accepted rows of a keyed table come straight out of the key
 aggregation (one row per valid key), so loading needs no join; only the bad
@@ -27,8 +29,6 @@ keys, usually few, are joined back to the raw rows to quarantine every copy.
 
 from __future__ import annotations
 
-import hashlib
-import os
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -44,7 +44,7 @@ from orderlens.operators.validity import key_not_null
 from orderlens.session import work_root
 from orderlens.sources.coercion import first_invalid, typed_columns
 from orderlens.sources.csv_dialect import read_csv_text
-from orderlens.sources.storage import remove_tree
+from orderlens.sources.storage import location_key, matching, remove_tree
 from orderlens.sources.tables import MarketTables, read_table, table_path
 
 MARKER = "_published"
@@ -124,15 +124,19 @@ def _join(base: str, *parts: str) -> str:
 
 
 def read_source(
-    spark: SparkSession, source: str, ts: schema.TableSpec, source_format: str, csv_pattern: str
+    spark: SparkSession, source: str, ts: schema.TableSpec, source_format: str, csv_pattern: str, staging: str
 ) -> tuple[DataFrame, DataFrame | None]:
-    """(typed rows, rows whose text failed to convert with a reason) of one source table."""
+    """(typed rows, rows whose text failed to convert with a reason) of one source table.
+
+    A CSV file is parsed once, into `staging`.
+    """
     if source_format == "parquet":
         return read_table(spark, source, ts.name), None
     if source_format != "csv":
         raise ValueError(f"unknown source format {source_format}")
     text = read_csv_text(spark, _join(source, schema.csv_file_name(ts, csv_pattern)), ts)
-    judged = text.withColumn("_bad_value", first_invalid(ts))
+    text.withColumn("_bad_value", first_invalid(ts)).write.mode("errorifexists").parquet(staging)
+    judged = spark.read.parquet(staging)
     good = judged.where(F.col("_bad_value").isNull()).select(*typed_columns(ts))
     # Rows with an unconvertible value are quarantined as the text they came as.
     rejected = judged.where(F.col("_bad_value").isNotNull()).select(
@@ -157,6 +161,7 @@ def load_snapshot(
     source_format: str = "parquet",
     csv_pattern: str = "{stem}.csv",
     parallel_tables: int = 3,
+    version_name: str | None = None,
 ) -> DataFrame:
     """Load the tables under `source` into a new published version under `target`.
 
@@ -168,13 +173,15 @@ def load_snapshot(
     progress reporting; up to `parallel_tables` tables load at once, so it may
     be called from several threads); an exception raised there stops the
     load, as any failure would, and leaves the published snapshot unchanged.
+    `version_name`, from ``new_version_name``, names the new version's folder.
     """
     step = on_step or (lambda _name: None)
-    version = _join(target, new_version_name())
+    version = _join(target, version_name or new_version_name())
 
     def load_table(ts: schema.TableSpec) -> tuple[str, int, int, int]:
         step(f"read:{ts.name}")
-        raw, unconvertible = read_source(spark, source, ts, source_format, csv_pattern)
+        parsed = _join(version, "_staging", "parsed", ts.name)
+        raw, unconvertible = read_source(spark, source, ts, source_format, csv_pattern, parsed)
         staging = _join(version, "_staging", ts.name)
         accepted, rejected = split_table(spark, raw, ts, staging)
         if unconvertible is not None:
@@ -201,12 +208,65 @@ def load_snapshot(
     step("publish")
     report = spark.createDataFrame(counts, "table_name string, rows_read long, rows_loaded long, rows_rejected long")
     report.coalesce(1).write.mode("errorifexists").parquet(_join(version, "_load_report"))
+    _mark_published(spark, version)
+    step("done")
+    return spark.read.parquet(_join(version, "_load_report"))
+
+
+def _mark_published(spark: SparkSession, version: str) -> None:
+    """Show a complete version to readers."""
     spark.createDataFrame(
-        [(os.path.basename(version), datetime.now(timezone.utc).replace(tzinfo=None))],
+        [(version.rsplit("/", 1)[1], datetime.now(timezone.utc).replace(tzinfo=None))],
         "version string, published_at timestamp_ntz",
     ).coalesce(1).write.mode("errorifexists").json(_join(version, MARKER))
-    step("done")
-    return spark.read.parquet(_join(version, "_load_report"))
+
+
+class SnapshotStore:
+    """Writes snapshots under one folder, and clears away those of its own that nobody needs."""
+
+    def __init__(self, spark: SparkSession, target: str) -> None:
+        self.spark, self.target = spark, target
+        self._written: list[str] = []
+
+    def _new_version(self) -> str:
+        self._written.append(new_version_name())
+        return self._written[-1]
+
+    def load(self, source: str, **options) -> DataFrame:
+        """``load_snapshot`` into this store."""
+        return load_snapshot(self.spark, source, self.target, version_name=self._new_version(), **options)
+
+    def publish(self, tables: dict[str, DataFrame]) -> str:
+        """Publish tables that are valid already as a new version, and return its folder."""
+        version = _join(self.target, self._new_version())
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            list(pool.map(lambda name: tables[name].write.mode("errorifexists").parquet(table_path(version, name)), tables))
+        _mark_published(self.spark, version)
+        return version
+
+    def remove_superseded(self) -> None:
+        """Remove every version that this store wrote, quarantined rows included, but for the newest published one.
+
+        If nothing was published, only unfinished versions go.  A clean-up that was stopped can be run again.
+        """
+        newest = latest_version(self.spark, self.target)
+        for name in list(self._written):
+            version = _join(self.target, name)
+            if version != newest:
+                # Without its marker, a half-removed version is one that no reader looks at.
+                remove_tree(self.spark, _join(version, MARKER))
+                remove_tree(self.spark, version)
+                self._written.remove(name)
+
+
+def stored_versions(spark: SparkSession, target: str) -> DataFrame:
+    """Per table: how many versions still hold files of it, and the rows of the newest published one."""
+    newest = published_tables(spark, target)
+    counts = [
+        (ts.name, len(matching(spark, table_path(_join(target, "v-*"), ts.name))), read_table(spark, newest, ts.name).count())
+        for ts in schema.ALL_TABLES
+    ]
+    return spark.createDataFrame(counts, "table_name string, versions_left long, rows_kept long")
 
 
 def latest_version(spark: SparkSession, target: str) -> str | None:
@@ -221,8 +281,7 @@ def latest_version(spark: SparkSession, target: str) -> str | None:
 
 def snapshot_location(spark: SparkSession, source: str) -> str:
     """Default snapshot location for a source folder, in the shared work folder."""
-    digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
-    return _join(work_root(spark), "orderlens", "snapshots", digest)
+    return _join(work_root(spark), "orderlens", "snapshots", location_key(source))
 
 
 def load_marketplace_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -230,16 +289,6 @@ def load_marketplace_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return load_snapshot(spark, root, snapshot_location(spark, root)).select(*REPORT_COLUMNS)
 
 
-def reload_after_stop(spark: SparkSession, root: str) -> DataFrame:
-    """Rerun the load after an earlier run stopped at any point.
-
-    Unfinished versions of stopped runs carry no marker and are ignored; the
-    rerun publishes a complete new version, equal to what one clean run
-    publishes, and readers switch to it only when its marker is written.
-    """
-    return load_snapshot(spark, root, snapshot_location(spark, root)).select(*REPORT_COLUMNS)
-
-
 def published_tables(spark: SparkSession, target: str) -> str:
     """Folder of the newest published snapshot; raises when there is none."""
     version = latest_version(spark, target)

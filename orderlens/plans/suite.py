@@ -7,8 +7,6 @@ reports read them directly.
 
 from __future__ import annotations
 
-import hashlib
-import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.plans import reports
 from orderlens.plans.snapshot import latest_version, load_snapshot, snapshot_location
 from orderlens.session import work_root
+from orderlens.sources.storage import location_key
 from orderlens.sources.tables import MarketTables
 
 REPORTS = (
@@ -63,5 +62,4 @@ def report_suite_run(spark: SparkSession, root: str) -> DataFrame:
     if version is None:
         load_snapshot(spark, root, target)
         version = latest_version(spark, target)
-    digest = hashlib.sha1(os.path.abspath(root).encode("utf-8")).hexdigest()[:12]
-    return run_report_suite(spark, version, "/".join([work_root(spark), "orderlens", "reports", digest]))
+    return run_report_suite(spark, version, "/".join([work_root(spark), "orderlens", "reports", location_key(root)]))

@@ -58,13 +58,12 @@ def first_invalid(spec: TableSpec) -> Column:
 
 
 def type_violations(text: DataFrame, spec: TableSpec) -> DataFrame:
-    """Per column: values present in the text that do not convert to the declared type."""
-    aggs = []
-    for c in spec.columns:
+    """Per column that is not text: values present, and those of them that do not convert to the declared type."""
+    typed = [c for c in spec.columns if not isinstance(c.dtype, T.StringType)]
+    if not typed:
+        return text.sparkSession.createDataFrame([], "table_name string, column_name string, values_checked long, violations long")
+    counts = []
+    for c in typed:
         bad = F.col(c.name).isNotNull() & coerce_column(F.col(c.name), c.dtype).isNull()
-        aggs.append(F.count_if(bad).alias(c.name))
-    wide = text.agg(*aggs)
-    entries = [F.struct(F.lit(c.name).alias("column_name"), F.col(c.name).alias("violations")) for c in spec.columns]
-    return wide.select(F.explode(F.array(*entries)).alias("_e")).select(
-        F.lit(spec.name).alias("table_name"), "_e.column_name", "_e.violations"
-    )
+        counts.append(F.struct(F.lit(c.name).alias("column_name"), F.count(c.name).alias("values_checked"), F.count_if(bad).alias("violations")))
+    return text.agg(F.array(*counts).alias("_e")).select(F.explode("_e").alias("_e")).select(F.lit(spec.name).alias("table_name"), "_e.*")
