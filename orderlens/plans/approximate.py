@@ -1,7 +1,7 @@
 """Approximate reports for very large tables.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), whose sketch
-has a fixed size per group and merges map-side, so a count over billions of
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``).  A sketch is one
+value of bounded size per group and merges map-side, so a count over billions of
 ids never shuffles the ids themselves.  Quantiles use Spark's
 ``percentile_approx`` summaries, again fixed-size and mergeable.
 
@@ -21,9 +21,9 @@ from orderlens.functions.time import days_between
 from orderlens.plans.reports import delivered
 from orderlens.sources.tables import MarketTables
 
-# Relative standard deviation of the distinct-count sketches: half a
-# percent puts a 2% error budget at four deviations.
-DISTINCT_RSD = 0.005
+# Sketches with 2^k registers have a relative standard deviation of about 1.04 / sqrt(2^k).
+# Six deviations fit the 5% allowed for buyers, and almost five the 2% allowed for orders.
+BUYER_SKETCH, ORDER_SKETCH = 14, 16
 # Rank accuracy of the quantile summaries: rank error at most 1/10000.
 QUANTILE_ACCURACY = 10_000
 # Share of all item rows that makes a seller a heavy hitter (compared exactly).
@@ -34,7 +34,7 @@ def approx_distinct_buyers_by_state(spark: SparkSession, root: str) -> DataFrame
     """Estimated distinct persons per customer state, over customers as given."""
     customers = MarketTables(spark, root).raw("shop_customers")
     return customers.groupBy(F.col("customer_state").alias("state")).agg(
-        F.approx_count_distinct("customer_unique_id", DISTINCT_RSD).cast("double").alias("persons_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_unique_id", BUYER_SKETCH)).cast("double").alias("persons_estimate")
     )
 
 
@@ -69,7 +69,7 @@ def approx_order_count_reconciliation(spark: SparkSession, root: str) -> DataFra
     t = MarketTables(spark, root)
 
     def estimate(name: str, alias: str) -> DataFrame:
-        return t.raw(name).agg(F.approx_count_distinct("order_id", DISTINCT_RSD).cast("double").alias(alias))
+        return t.raw(name).agg(F.hll_sketch_estimate(F.hll_sketch_agg("order_id", ORDER_SKETCH)).cast("double").alias(alias))
 
     # Three one-row estimates side by side.
     return (

@@ -1,25 +1,15 @@
 """Incremental, restartable ingest of order files into a keyed orders table.
 
-Every micro-batch does two idempotent writes:
-
-1. its distinct rows are appended to a change log partitioned by
-   ``(bucket, batch_id)``, where bucket = hash(order_id) mod the bucket count;
-   a replayed batch rewrites exactly its own partitions;
-2. the buckets the batch touched are rebuilt from the log into the state
-   table, partitioned by bucket, with dynamic partition overwrite.  Each
-   bucket holds every distinct row ever seen for its ids, marked ``valid``
-   (the id has exactly one distinct row), ``conflict`` (two or more distinct
-   rows, even if they arrived batches apart) or ``null_key``.
-
-The keyed orders table is the state's ``valid`` rows and the quarantine its
-other rows, so a conflicting id leaves the target as soon as its second row
-arrives.  A rebuilt bucket is a pure function of the log, and Spark replays
-an unfinished batch with the same files after a restart, so stopping and
-restarting at any point neither loses nor doubles a row.  Work per batch is
-bounded by the buckets it touches, not by the size of the whole table; size
-the bucket count so that one bucket of the state holds a few hundred MB
-(about table size / 256 MB), and keep batches small relative to the table so
-that each touches few buckets.
+The table is a log: a micro-batch writes its own distinct rows into a folder of
+its own and touches nothing else, so its work follows the new rows, not the size
+of the table.  Spark replays an unfinished batch with the same files after
+a restart, and a replayed batch overwrites exactly its own folder, so stopping
+and restarting at any point neither loses nor doubles a row.
+
+Keys are settled when the table is read, with one aggregation on the key (see
+``operators.validity``): an id is in the orders table while all its rows, however many
+batches apart they arrived, are equal.  As soon as a different one arrives, the id
+leaves the table and its rows are in quarantine, with those that lack an id.
 """
 
 from __future__ import annotations
@@ -29,60 +19,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators.validity import key_not_null
-from orderlens.schema import ORDERS, TableSpec
+from orderlens.operators.validity import key_not_null, valid_rows
+from orderlens.schema import ORDERS
 
-DEFAULT_BUCKETS = 64
 
-
-def bucket_of(key: list[str], buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
-
-
-def classify(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Distinct rows with status valid, conflict or null_key."""
-    distinct = rows.distinct()
-    has_key = key_not_null(key)
-    counts = distinct.where(has_key).groupBy(*key).agg(F.count(F.lit(1)).alias("_versions"))
-    keyed = distinct.where(has_key).join(counts, key).withColumn(
-        "status", F.when(F.col("_versions") == 1, "valid").otherwise("conflict")
-    ).drop("_versions")
-    return keyed.unionByName(distinct.where(~has_key).withColumn("status", F.lit("null_key")))
-
-
-def upsert_batch(
-    spark: SparkSession,
-    batch: DataFrame,
-    batch_id: int,
-    out: str,
-    spec: TableSpec = ORDERS,
-    buckets: int = DEFAULT_BUCKETS,
-) -> None:
-    """Apply one micro-batch to the change log and rebuild the buckets it touched."""
-    key = list(spec.key)
-    cols = spec.column_names
-    logged = batch.select(*cols).distinct().withColumn("bucket", bucket_of(key, buckets)).withColumn(
-        "batch_id", F.lit(batch_id).cast("long")
-    )
-    (
-        logged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket", "batch_id")
-        .parquet(f"{out}/log")
-    )
-    # The touched bucket numbers are at most `buckets` small integers.
-    touched = [r.bucket for r in spark.read.parquet(f"{out}/log").where(F.col("batch_id") == batch_id).select("bucket").distinct().collect()]
-    if not touched:
-        return
-    history = spark.read.parquet(f"{out}/log").where(F.col("bucket").isin(touched)).drop("batch_id")
-    state = classify(history.select(*cols, "bucket"), key)
-    (
-        state.repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(f"{out}/state")
-    )
+def append_batch(batch: DataFrame, batch_id: int, out: str) -> None:
+    """Write the distinct rows of one micro-batch; a repeated call replaces them."""
+    batch.select(*ORDERS.column_names).distinct().write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
 
 def ingest_orders(
@@ -91,7 +34,6 @@ def ingest_orders(
     out: str,
     checkpoint: str,
     files_per_batch: int | None = None,
-    buckets: int = DEFAULT_BUCKETS,
     on_batch: Callable[[int], None] | None = None,
 ) -> None:
     """Ingest every available order file under `source` into the keyed table at `out`."""
@@ -102,7 +44,7 @@ def ingest_orders(
     def apply(batch: DataFrame, batch_id: int) -> None:
         if on_batch is not None:
             on_batch(batch_id)
-        upsert_batch(spark, batch, batch_id, out, ORDERS, buckets)
+        append_batch(batch, batch_id, out)
 
     query = (
         reader.parquet(source)
@@ -114,11 +56,18 @@ def ingest_orders(
     query.awaitTermination()
 
 
+def _arrived(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(ORDERS.struct).parquet(f"{out}/batch_id=*")
+
+
 def keyed_orders(spark: SparkSession, out: str) -> DataFrame:
     """The ingested orders table: one row per valid order id, eight order columns."""
-    return spark.read.parquet(f"{out}/state").where(F.col("status") == "valid").select(*ORDERS.column_names)
+    return valid_rows(_arrived(spark, out), ORDERS.key)
 
 
 def quarantined_orders(spark: SparkSession, out: str) -> DataFrame:
     """Rows held back: every distinct row of a conflicting id, and rows without an id."""
-    return spark.read.parquet(f"{out}/state").where(F.col("status") != "valid").select(*ORDERS.column_names, "status")
+    rows, key = _arrived(spark, out).distinct(), list(ORDERS.key)
+    conflicting = rows.where(key_not_null(key)).groupBy(*key).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select(*key)
+    held = rows.join(conflicting, key, "left_semi").withColumn("status", F.lit("conflict"))
+    return held.unionByName(rows.where(~key_not_null(key)).withColumn("status", F.lit("null_key")))

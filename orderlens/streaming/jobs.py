@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens import schema
 from orderlens.session import work_root
 from orderlens.sources.tables import read_table
-from orderlens.streaming import boards, ingest
+from orderlens.streaming import boards, ingest, release
 
 
 def _run_folder(spark: SparkSession, job: str) -> str:
@@ -37,8 +37,11 @@ def streaming_status_counts(spark: SparkSession, root: str, folder: str | None =
 def streaming_hourly_gmv(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Hourly units and goods value from the item stream, by the order's purchase hour."""
     items = boards.table_stream(spark, boards.table_files(root, "shop_order_items"), schema.ORDER_ITEMS)
-    times = boards.earliest_purchase_times(read_table(spark, root, "shop_orders"))
-    return _board(spark, "hourly_gmv", boards.hourly_value_board(items, times), folder)
+    folder = folder or _run_folder(spark, "hourly_gmv")
+    # Every micro-batch joins the purchase times, so they are worked out once per run.
+    times = f"{folder}/purchase_times/{uuid.uuid4().hex}"
+    boards.earliest_purchase_times(read_table(spark, root, "shop_orders")).write.parquet(times)
+    return _board(spark, "hourly_gmv", boards.hourly_value_board(items, spark.read.parquet(times)), folder)
 
 
 def streaming_late_deliveries_by_day(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -58,3 +61,12 @@ def incremental_order_ingest(spark: SparkSession, root: str, folder: str | None
     folder = folder or _run_folder(spark, "order_ingest")
     ingest.ingest_orders(spark, boards.table_files(root, "shop_orders"), f"{folder}/table", f"{folder}/checkpoint")
     return ingest.keyed_orders(spark, f"{folder}/table")
+
+
+def streaming_paid_orders(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Match the item and payment streams, and release every order that is paid in full."""
+    folder = folder or _run_folder(spark, "paid_orders")
+    items = boards.table_stream(spark, boards.table_files(root, "shop_order_items"), schema.ORDER_ITEMS)
+    payments = boards.table_stream(spark, boards.table_files(root, "shop_order_payments"), schema.ORDER_PAYMENTS)
+    release.run_release(release.order_sums(items, payments), f"{folder}/table", f"{folder}/checkpoint")
+    return release.release_table(spark, f"{folder}/table")
