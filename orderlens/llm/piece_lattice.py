@@ -3,8 +3,9 @@
 A unigram vocabulary segments a text into the pieces with the highest total score.  The
 scores of a byte-pair vocabulary are the order of its merges: neighbouring pieces are joined,
 best score first and leftmost first among equals, until no two make a piece.  No piece reaches over a space or a line break, nor, in most vocabularies,
-from a Latin letter to another sign.  Texts are cut into units there and each distinct
-unit of the corpus is encoded once.  For a unigram vocabulary, its substrings of
+from a Latin letter to another sign.  Texts are cut into units there.
+
+For a unigram vocabulary, each distinct unit of the corpus is encoded once.  Its substrings of
 up to the longest piece's length are exploded and joined to the piece table, the
 matches form the edges of a lattice, edges are grouped by unit, and an aggregate over
 the edges in order of their ends keeps the best path.  Among equal scores the longer
@@ -12,8 +13,10 @@ last piece wins, as in the SentencePiece library.  A character without a piece
 becomes its UTF-8 bytes, or the unknown piece if the vocabulary has none for bytes.
 
 The encodings of the commonest units, a number fixed by ``COMMON_UNITS``, are sent to
-every task; the other units of a text are joined to it.  A null text has null ids and an
-empty text has none.
+every task; the other units of a text are joined to it.
+
+For a byte-pair vocabulary, units are merged in the task that reads their text, which
+remembers those it has met, so no text is shuffled.  A null text has null ids and an empty text has none.
 """
 
 from __future__ import annotations
@@ -36,6 +39,7 @@ from orderlens.llm import flattext as ft
 from orderlens.llm.tables import staged
 
 COMMON_UNITS = 1 << 17
+REMEMBERED_UNITS = 1 << 19
 UNKNOWN_PENALTY = 10.0
 SPACE = "▁"
 UNIT = f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+"
@@ -108,21 +112,43 @@ def merged(word: str, scores: dict[str, float]) -> list[str]:
     return [p for p in parts if p]
 
 
-def _merge_units(units: DataFrame, pieces: Pieces) -> DataFrame:
-    """``encode_units`` for vocabularies whose scores order merges."""
-    scores = {pieces.texts[i]: pieces.scores[i] for i in pieces.normal}
-    shared = units.sparkSession.sparkContext.broadcast((scores, {pieces.texts[i]: [i] for i in pieces.normal}, pieces.byte_ids, pieces.unknown))
-    index = units.columns.index("unit")
-    schema = T.StructType([*units.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType()))])
+class _MergedIds(dict):
+    """The piece ids of units as packed integers, worked out when first asked for and kept up to a fixed number."""
+
+    def __init__(self, pieces: Pieces) -> None:
+        super().__init__()
+        self.scores = {pieces.texts[i]: pieces.scores[i] for i in pieces.normal}
+        self.known = {pieces.texts[i]: [i] for i in pieces.normal}
+        self.spelled = lambda p: [pieces.byte_ids[b] for b in p.encode()] if pieces.byte_ids else [pieces.unknown]
+
+    def __missing__(self, unit: str) -> bytes:
+        if len(self) >= REMEMBERED_UNITS:
+            self.clear()
+        ids = [i for p in merged(unit, self.scores) for i in self.known.get(p) or self.spelled(p)]
+        self[unit] = packed = np.array(ids, np.int32).tobytes()
+        return packed
+
+
+def _id_lists(runs: list[bytes], missing: list[bool]) -> pa.ListArray:
+    """Packed ids of texts as a column of lists."""
+    bounds = np.cumsum([0, *(len(r) // 4 for r in runs)])
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(runs), np.int32)), mask=pa.array(missing, pa.bool_()))
+
+
+def _encode_by_merges(docs: DataFrame, pieces: Pieces, text_col: str, out_col: str) -> DataFrame:
+    """``encode`` for vocabularies whose scores order merges: units are encoded where their text is read."""
+    shared = docs.sparkSession.sparkContext.broadcast(pieces)
+    schema = T.StructType([*docs.schema.fields, T.StructField(out_col, T.ArrayType(T.IntegerType()))])
+    index, split = docs.columns.index(text_col), re.compile(pieces.unit)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scores, known, codes, unknown = shared.value
-        spelled = lambda p: [codes[b] for b in p.encode()] if codes else [unknown]
-        for batch in batches:
-            ids = [[i for p in merged(u, scores) for i in known.get(p) or spelled(p)] for u in batch.column(index).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.list_(pa.int32()))], schema.names)
+        ids = _MergedIds(shared.value)
+        for part in (part for batch in batches for part in ft.parts(batch, index)):
+            texts = part.column(index).to_pylist()
+            runs = [b"".join([ids[u] for u in split.findall(SPACE + t.replace(" ", SPACE))]) if t else b"" for t in texts]
+            yield pa.RecordBatch.from_arrays([*part.columns, _id_lists(runs, [t is None for t in texts])], schema.names)
 
-    return units.mapInArrow(run, schema)
+    return docs.mapInArrow(run, schema)
 
 
 def _units(text: F.Column, unit: str) -> F.Column:
@@ -131,9 +157,7 @@ def _units(text: F.Column, unit: str) -> F.Column:
 
 
 def encode_units(units: DataFrame, pieces: Pieces) -> DataFrame:
-    """Add ``ids``, the best pieces, to a table with distinct non-empty texts in ``unit``."""
-    if pieces.merges:
-        return _merge_units(units, pieces)
+    """Add ``ids``, the pieces with the highest total score, to a table with distinct non-empty texts in ``unit``."""
     table = pieces.table(units.sparkSession)
     longest = max((len(pieces.texts[i]) for i in pieces.normal), default=1)
     worst = min((pieces.scores[i] for i in pieces.normal), default=0.0) - UNKNOWN_PENALTY
@@ -202,8 +226,11 @@ def _common_cutoff(encoded: DataFrame) -> float:
 
 
 def encode(docs: DataFrame, pieces: Pieces, text_col: str = "text", out_col: str = "piece_ids") -> DataFrame:
-    """The rows with the ids of their text's pieces in a new column."""
-    text = F.col(text_col).cast("string")
+    """The rows with the ids of their text's pieces in a new column, which replaces one of that name."""
+    docs = docs.select(*[F.col(f"`{c}`").cast("string").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns if c != out_col])
+    if pieces.merges:
+        return _encode_by_merges(docs, pieces, text_col, out_col)
+    text = F.col(f"`{text_col}`")
     counted = docs.select(F.explode(_units(text, pieces.unit)).alias("unit")).groupBy("unit").agg(F.count(F.lit(1)).alias("n"))
     encoded = staged(encode_units(counted, pieces))
     common = F.floor(F.log2("n") * 4) >= F.lit(_common_cutoff(encoded))
@@ -226,7 +253,8 @@ def encode(docs: DataFrame, pieces: Pieces, text_col: str = "text", out_col: str
     rare = docs.select(key.alias("_key"), text.alias("text")).mapInArrow(rare_units, "_key binary, units array<string>")
     rare = rare.select("_key", F.explode("units").alias("unit")).distinct().join(encoded.where(~common).select("unit", "ids"), "unit")
     lists = staged(rare.groupBy("_key").agg(F.collect_list(F.struct("unit", "ids")).alias("_units")))
-    joined = docs.withColumn("_key", key).join(lists, "_key", "left").select(*docs.columns, "_units")
+    packed = docs.select(key.alias("_key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).join(lists, "_key", "left")
+    joined = packed.select(*[F.col(f"row.`{c}`") for c in docs.columns], "_units")
     schema = T.StructType([*docs.schema.fields, T.StructField(out_col, T.ArrayType(T.IntegerType()))])
     index, names = docs.columns.index(text_col), schema.names
 
@@ -239,10 +267,7 @@ def encode(docs: DataFrame, pieces: Pieces, text_col: str = "text", out_col: str
                 value = value.as_py()
                 missing.append(value is None)
                 runs.append(b"".join([known[u] if u in known else own[u] for u in units_of(value)]))
-            ends = np.cumsum([0, *(len(r) // 4 for r in runs)])
-            ids = pa.array(np.frombuffer(b"".join(runs), np.int32))
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids, mask=pa.array(missing))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], lists], names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], _id_lists(runs, missing)], names)
 
     return joined.mapInArrow(assemble, schema)
 
@@ -256,12 +281,14 @@ def decode(encoded: DataFrame, pieces: Pieces, ids_col: str = "piece_ids", out_c
     schema = T.StructType([*encoded.schema.fields, T.StructField(out_col, T.StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.array(spelled, pa.binary())
         for batch in batches:
-            texts = []
-            for ids in batch.column(index):
-                whole = None if not ids.is_valid else b"".join([spelled[i] for i in ids.values.to_pylist()])
-                # The space in front of the first word is the encoder's.
-                texts.append(None if whole is None else whole.removeprefix(b" ").decode("utf-8", "replace"))
+            lists = batch.column(index)
+            bounds = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()])
+            data, ends = ft.column_bytes(table.take(lists.flatten()))
+            raw, at = data.tobytes(), ends[bounds].tolist()
+            # The space in front of the first word is the encoder's.
+            texts = [raw[a:b].removeprefix(b" ").decode("utf-8", "replace") if ids.is_valid else None for a, b, ids in zip(at, at[1:], lists)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], schema.names)
 
     return encoded.mapInArrow(run, schema)
