@@ -36,7 +36,7 @@ def _labelled(spark: SparkSession, root: str, docs: DataFrame, label: str, most:
     """
     labels = _table(spark, root, "labels").select("doc_id", label).where(F.col(label).isNotNull())
     share = min(1.0, most / max(labels.count(), 1))
-    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < int(share * (1 << 40)))
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 

@@ -75,17 +75,22 @@ def segment_masks(segments: int) -> list[int]:
     return [(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])]
 
 
-def _has_chain(differing: np.ndarray, masks: list[int], max_bits: int) -> np.ndarray:
-    """Whether some start on the ring keeps every run within its share of the allowed bits."""
-    per = np.stack([np.bitwise_count(differing & np.uint64(m)) for m in masks]).astype(np.int64)
-    found = np.zeros(len(differing), bool)
+def within_reach(differing: np.ndarray, masks: list[int], max_bits: int) -> np.ndarray:
+    """Which of some differences between fingerprints have at most ``max_bits`` bits.
+
+    Only those with a chain are counted in full.  A chain is given up at the first run over its share.
+    """
+    chained, undecided = np.zeros(len(differing), bool), np.arange(len(differing))
     for start in range(len(masks)):
-        alive, total = np.ones(len(differing), bool), np.zeros(len(differing), np.int64)
+        alive, total = undecided, np.zeros(len(undecided), np.int64)
         for run in range(len(masks)):
-            total += per[(start + run) % len(masks)]
-            alive &= total * len(masks) <= (run + 1) * max_bits
-        found |= alive
-    return found
+            total = total + np.bitwise_count(differing[alive] & np.uint64(masks[(start + run) % len(masks)]))
+            kept = total * len(masks) <= (run + 1) * max_bits
+            alive, total = alive[kept], total[kept]
+        chained[alive] = True
+        undecided = undecided[~chained[undecided]]
+    candidates = np.flatnonzero(chained)
+    return candidates[np.bitwise_count(differing[candidates]) <= max_bits]
 
 
 def bucket_links(keys: np.ndarray, prints: np.ndarray, masks: list[int], max_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,7 +104,7 @@ def bucket_links(keys: np.ndarray, prints: np.ndarray, masks: list[int], max_bit
     active, step = np.arange(len(keys)), 1
     while len(active := active[active + step < len(keys)]) and len(active := active[keys[active] == keys[active + step]]):
         differing = prints[active] ^ prints[active + step]
-        close = active[_has_chain(differing, masks, max_bits) & (np.bitwise_count(differing) <= max_bits)]
+        close = active[within_reach(differing, masks, max_bits)]
         close = close[label[close] != label[close + step]]
         a, b = label[close], label[close + step]
         while len(a):  # hook the higher group onto the lower one, then follow labels to their end
@@ -165,15 +170,14 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Repeated rows of that id count as one.  Rows without an id stay only when their
     group has no id at all, one row per fingerprint.
     """
-    prints = fingerprints(docs.select(id_col, text_col), text_col, "fingerprint", shingle_words)
-    groups = near_duplicate_groups(prints, id_col, max_bits)
-    kept = groups.where(F.col("component_id").eqNullSafe(F.col(id_col))).select(
-        F.col(id_col).alias("_kept_id"), F.col("fingerprint").alias("_kept_print")
-    )
-    named = docs.join(kept.where("_kept_id is not null").select("_kept_id").distinct(), F.col(id_col) == F.col("_kept_id"))
-    one = Window.partitionBy(id_col).orderBy(F.xxhash64(text_col), *[F.col(f"`{c}`").cast("string") for c in docs.columns])
-    named = named.withColumn("_row", F.row_number().over(one)).where("_row = 1").select(docs.columns)
-    unnamed = docs.where(F.col(id_col).isNull())
-    marked = fingerprints(unnamed.withColumn("_text", F.col(text_col)), "_text", "_print", shingle_words)
-    lone = marked.join(kept.where("_kept_id is null").select("_kept_print").distinct(), F.col("_print") == F.col("_kept_print"))
-    return named.unionByName(lone.dropDuplicates(["_print"]).select(docs.columns))
+    id, text = F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")
+    groups = near_duplicate_groups(fingerprints(docs.select(id, text), shingle_words=shingle_words), "id", max_bits)
+    kept = groups.where(F.col("component_id").eqNullSafe(F.col("id")))
+    # All columns travel in one, so that no name clashes with those made here.
+    rows = docs.select(id, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    named = rows.join(kept.where("id is not null").select("id").distinct(), "id")
+    one = Window.partitionBy("id").orderBy(F.xxhash64(f"row.`{text_col}`"), *[F.col(f"row.`{c}`").cast("string") for c in docs.columns])
+    named = named.withColumn("place", F.row_number().over(one)).where("place = 1")
+    unnamed = fingerprints(rows.where("id is null").select("row", F.col(f"row.`{text_col}`").alias("text")), shingle_words=shingle_words)
+    lone = unnamed.join(kept.where("id is null").select("fingerprint").distinct(), "fingerprint").dropDuplicates(["fingerprint"])
+    return named.select("row.*").unionByName(lone.select("row.*"))

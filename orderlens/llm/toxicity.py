@@ -124,22 +124,24 @@ def maximal_segments(positions: np.ndarray, scores: np.ndarray, gap_cost: float
     A new token opens a segment and merges with the nearest earlier one that started
     lower, whenever the merged segment scores more than either part.
     """
-    found: list[list[float]] = []  # first, last, total before it, total after it
+    # First, last, total before it, total after it, and the nearest earlier segment with a lower total before it.
+    found: list[list[float]] = []
     total, before = 0.0, -1
     for at, score in zip(positions.tolist(), scores.tolist()):
         total -= gap_cost * (at - before - 1)
-        segment = [at, at, total, total + score]
-        total, before = segment[3], at
+        first, start = at, total
+        total, before = total + score, at
+        lower = len(found) - 1
         while True:
-            j = len(found) - 1
-            while j >= 0 and found[j][2] >= segment[2]:
-                j -= 1
-            if j < 0 or found[j][3] >= segment[3]:
+            while lower >= 0 and found[lower][2] >= start:
+                lower = found[lower][4]
+            if lower < 0 or found[lower][3] >= total:
                 break
-            segment = [found[j][0], segment[1], found[j][2], segment[3]]
-            del found[j:]
-        found.append(segment)
-    return [(int(a), int(b), right - left) for a, b, left, right in found]
+            first, _, start, _, link = found[lower]
+            del found[lower:]
+            lower = link
+        found.append([first, at, start, total, lower])
+    return [(int(a), int(b), right - left) for a, b, left, right, _ in found]
 
 
 def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text", out_col: str = "toxicity") -> DataFrame:
