@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from orderlens.llm import decontamination, piece_lattice, queries, simhash, suffix_dedup, toxicity
 from orderlens.llm.tables import staged
 
+REPEATED_BYTES = 250  # a passage of 50 short words
+
 
 def _packed(docs: DataFrame) -> DataFrame:
     """The text beside all other columns in one, so that no name clashes with an operator's."""
@@ -39,11 +41,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def remove_repeated_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut strings that occur more than once out of the texts, and count their characters anew.
+    """Cut strings of ``REPEATED_BYTES`` that occur more than once out of the texts, and count their characters anew.
 
     Documents left without text stay, with an empty text.
     """
-    kept = suffix_dedup.remove_repeats(_packed(docs), as_text=True)
+    kept = suffix_dedup.remove_repeats(_packed(docs), min_bytes=REPEATED_BYTES, as_text=True)
     cut = F.size("dedup_spans") > 0
     text = F.when(cut, F.col("dedup_rest")).otherwise(F.col("text"))
     changed = {"text": text}
