@@ -4,8 +4,8 @@ A folded name is lower case, has its accents removed (Unicode canonical
 decomposition with the combining marks dropped), its outer blanks trimmed
 and every inner run of blanks made one space.  Spark has no Unicode
 normalisation built in, so the fold runs as a vectorised pandas UDF.
-Callers apply it to distinct names only (a few thousand per data set), never
-to every row.
+Names are folded once each (a few thousand per data set), review messages
+row by row.
 
 The folding functions are built as closures so that the UDF is shipped to
 Python workers by value: executors need no copy of this package installed.
