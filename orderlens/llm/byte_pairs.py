@@ -42,7 +42,8 @@ def load_ranks(rank_file: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_WORDS = 1 << 18
+DECODED_ROWS = 1 << 10
 
 
 def word_encoder(ranks: dict[bytes, int]) -> tiktoken.Encoding:
@@ -138,6 +139,7 @@ def _in_order(docs: pa.Table, words: pa.Table) -> pa.Table:
         if found is not None and len(found) and found.max() >= len(codes):
             raise ValueError("the documents changed while they were encoded; write them to a table first")
         lists.append(None if found is None else ids[ft.ranges(starts[found], lengths[found])].astype(np.int32))
+    del codes, sizes, starts, lengths
     bounds = np.cumsum([0, *(0 if i is None else len(i) for i in lists)])
     flat = np.concatenate([np.zeros(0, np.int32), *(i for i in lists if i is not None)])
     column = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat), mask=pa.array([i is None for i in lists], pa.bool_()))
@@ -160,7 +162,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_id
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.array(shared.value, pa.binary())
-        for batch in batches:
+        for batch in (whole.slice(i, DECODED_ROWS) for whole in batches for i in range(0, whole.num_rows, DECODED_ROWS)):
             lists = batch.column(index)
             bounds = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()])
             data, ends = ft.column_bytes(table.take(lists.flatten()))
