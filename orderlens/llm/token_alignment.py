@@ -202,8 +202,9 @@ def count_links(aligned: DataFrame, links_col: str = "links") -> DataFrame:
             ordered = np.empty_like(pairs)
             ordered[codes] = pairs
             packed = [pack(found[low:high]) for low, high in zip(bounds, bounds[1:])]
-            once = _distinct(np.repeat(np.arange(len(packed)), np.diff(bounds)) << 32 | found)
-            holders = np.bincount(once & 0xFFFFFFFF, minlength=len(pairs)).astype(np.int32)
+            holders = np.zeros(len(pairs), np.int32)
+            for low, high in zip(bounds, bounds[1:]):
+                holders[_distinct(found[low:high])] += 1
             distinct = pa.StructArray.from_arrays([pa.array(ordered), pa.array(holders)], fields=list(kind))
             done = 0
             for batch in block:
