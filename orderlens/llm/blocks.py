@@ -21,16 +21,16 @@ from orderlens.llm import flattext as ft
 BLOCK_BYTES = 1 << 23
 
 
-def blocks(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[int, list[pa.RecordBatch]]]:
-    """Runs of rows whose values, strings or binaries in one column, have about ``BLOCK_BYTES``, each with a key.
+def blocks(batches: Iterator[pa.RecordBatch], column: int, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, list[pa.RecordBatch]]]:
+    """Runs of rows whose values, strings or binaries in one column, have about ``limit`` bytes, each with a key.
 
     The key depends on the values and their place, so rows that are read again in another order
     never meet a dictionary that is not theirs.
     """
     held, size, digest = [], 0, xxhash.xxh64(seed=TaskContext.get().partitionId())
     for batch in batches:
-        for low, high, data, bounds in ft.slices(batch.column(column), BLOCK_BYTES):
-            if held and size + len(data) > BLOCK_BYTES:
+        for low, high, data, bounds in ft.slices(batch.column(column), limit):
+            if held and size + len(data) > limit:
                 yield _signed(digest), held
                 held, size = [], 0
             held.append(batch.slice(low, high - low))
@@ -52,10 +52,10 @@ def by_frequency(found: np.ndarray, distinct: int) -> np.ndarray:
     return codes
 
 
-def pack(codes: np.ndarray) -> bytes:
-    """Codes as compressed bytes; equal places of all codes lie together."""
-    return zlib.compress(codes.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+def pack(codes: np.ndarray, kind: str = "<u4") -> bytes:
+    """Numbers as compressed bytes; equal places of all numbers lie together."""
+    return zlib.compress(codes.astype(kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T.tobytes(), 1)
 
 
-def unpack(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1).T).view("<u4").ravel()
+def unpack(packed: bytes, kind: str = "<u4") -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
