@@ -6,7 +6,7 @@ import tempfile
 import pytest
 
 from orderlens import schema
-from orderlens.plans.snapshot import latest_version, load_snapshot
+from orderlens.plans.snapshot import latest_version, load_snapshot, split_table
 from orderlens.sources.tables import read_table
 from tests.support import assert_same_rows
 
@@ -73,3 +73,15 @@ def test_reports_on_snapshot_tables_skip_validation(spark, small, capsys):
     capsys.readouterr()
     df.explain()
     assert "min(struct" not in capsys.readouterr().out
+
+
+def test_only_rows_with_repeated_keys_are_grouped(spark, tmp_path):
+    ts = schema.PRODUCTS
+    made = lambda key, category="toys": (key, category, *[1] * (len(ts.columns) - 2))
+    rows = [made("a"), made("b"), made("b"), made("c"), made("c", "food"), made("d", "x" * 101), made(None)]
+    accepted, rejected = split_table(spark.createDataFrame(rows, ts.struct), ts, str(tmp_path / "staging"))
+    assert sorted(r.product_id for r in accepted.collect()) == ["a", "b"]
+    assert sorted((r.product_id or "", r.reason) for r in rejected.collect()) == [
+        ("", "null_key"), ("c", "key_conflict"), ("c", "key_conflict"), ("d", "too_long:product_category_name"),
+    ]
+    assert [r.product_id for r in spark.read.parquet(str(tmp_path / "staging" / "judged")).orderBy("product_id").collect()] == ["b", "c"]
