@@ -154,7 +154,7 @@ def read_source(
     )
     if ts.key:
         # A good row conflicts with a bad one of the same key, so neither is loaded.
-        bad_keys = judged.where(F.col("_bad_value").isNotNull()).select(*typed_columns(ts)).select(*ts.key).distinct()
+        bad_keys = _stored(judged.where(F.col("_bad_value").isNotNull()).select(*typed_columns(ts)).select(*ts.key).distinct(), f"{staging}-bad-keys")
         conflicting = good.join(bad_keys, list(ts.key), "left_semi")
         good = good.join(bad_keys, list(ts.key), "left_anti").select(*ts.column_names)
         rejected = rejected.unionByName(
