@@ -134,12 +134,14 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
 
 
 def read_source(
-    spark: SparkSession, source: str, ts: schema.TableSpec, source_format: str, csv_pattern: str, staging: str
+    spark: SparkSession, source: str | MarketTables, ts: schema.TableSpec, source_format: str, csv_pattern: str, staging: str
 ) -> tuple[DataFrame, DataFrame | None]:
     """(typed rows, rows whose text failed to convert with a reason) of one source table.
 
     A CSV file is parsed once, into `staging`.
     """
+    if isinstance(source, MarketTables):
+        return source.raw(ts.name), None
     if source_format == "parquet":
         return read_table(spark, source, ts.name), None
     if source_format != "csv":
@@ -165,7 +167,7 @@ def read_source(
 
 def load_snapshot(
     spark: SparkSession,
-    source: str,
+    source: str | MarketTables,
     target: str,
     on_step: Callable[[str], None] | None = None,
     source_format: str = "parquet",
@@ -178,6 +180,7 @@ def load_snapshot(
     `source_format` is ``parquet`` (one ``<table>.parquet`` per table) or
     ``csv`` (one file per table named by `csv_pattern`, read as text and
     converted strictly; rows with unconvertible values are quarantined).
+    Tables that are DataFrames already are given as ``MarketTables``.
     Returns one row per table: rows_read, rows_loaded, rows_rejected.
     `on_step` is called with the name of each step before it runs (for
     progress reporting; up to `parallel_tables` tables load at once, so it may
@@ -242,7 +245,7 @@ class SnapshotStore:
         self._written.append(new_version_name())
         return self._written[-1]
 
-    def load(self, source: str, **options) -> DataFrame:
+    def load(self, source: str | MarketTables, **options) -> DataFrame:
         """``load_snapshot`` into this store."""
         return load_snapshot(self.spark, source, self.target, version_name=self._new_version(), **options)
 

@@ -7,7 +7,7 @@ import pytest
 
 from orderlens import schema
 from orderlens.plans.snapshot import latest_version, load_snapshot, split_table
-from orderlens.sources.tables import read_table
+from orderlens.sources.tables import MarketTables, read_table
 from tests.support import assert_same_rows
 
 
@@ -85,3 +85,9 @@ def test_only_rows_with_repeated_keys_are_grouped(spark, tmp_path):
         ("", "null_key"), ("c", "key_conflict"), ("c", "key_conflict"), ("d", "too_long:product_category_name"),
     ]
     assert [r.product_id for r in spark.read.parquet(str(tmp_path / "staging" / "judged")).orderBy("product_id").collect()] == ["b", "c"]
+
+
+def test_changed_tables_load_without_being_stored_first(spark, small, tmp_path):
+    orders = read_table(spark, small, "shop_orders").where("order_status = 'delivered'")
+    report = load_snapshot(spark, MarketTables(spark, small, {"shop_orders": orders}), str(tmp_path)).collect()
+    assert {r.table_name: r.rows_read for r in report}["shop_orders"] == orders.count()
