@@ -36,3 +36,24 @@ def changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str] = ()) -
     surplus = side(before, -1).unionByName(side(after, 1)).groupBy(*columns).agg(F.sum("_n").alias("_n")).where("_n != 0")
     each = F.explode(F.sequence(F.lit(1).cast("long"), F.abs("_n")))
     return surplus.select(*columns, F.when(F.col("_n") > 0, ADDED).otherwise(REMOVED).alias("change"), each.alias("_each")).drop("_each")
+
+
+def changed_groups(before: DataFrame, after: DataFrame, group: str) -> DataFrame:
+    """The values of ``group`` whose rows differ in any column, number or repeats; nulls equal nulls.
+
+    Each version's rows of a group are added up as 128-bit digests, in whatever order they come.
+    """
+    columns = before.columns
+    # Nulls are told apart by a text of their own; the length in front keeps neighbouring values apart.
+    text = lambda c: F.col(c).cast("string")
+    whole = F.concat(*[F.coalesce(F.concat(F.length(text(c)).cast("string"), F.lit(":"), text(c)), F.lit("-")) for c in columns])
+    part = lambda first: F.conv(F.substring("_digest", first, 8), 16, 10).cast("long")
+    starts = range(1, 33, 8)
+
+    def side(df: DataFrame, sign: int) -> DataFrame:
+        digests = df.select(group, F.md5(whole.cast("binary")).alias("_digest"))
+        return digests.groupBy(group).agg((F.count(F.lit(1)) * sign).alias("_n"), *[(F.sum(part(i)) * sign).alias(f"_{i}") for i in starts])
+
+    sums = ["_n", *[f"_{i}" for i in starts]]
+    both = side(before, -1).unionByName(side(after, 1)).groupBy(group).agg(*[F.sum(c).alias(c) for c in sums])
+    return both.where(" or ".join(f"{c} != 0" for c in sums)).select(group)

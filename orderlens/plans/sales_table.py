@@ -4,6 +4,10 @@ Months are written into folders of their own, and a short list says which folder
 holds each month.  A new list is written last, as one file, so readers see either the
 earlier table or the new one.  A refresh compares the new rows with the stored ones, writes
 the months that differ and lists the old folders for all others.
+
+Months are compared by digests of their rows, which are summed where the rows are read, so
+no row is sent anywhere to find out what changed.  The new rows are joined once and kept in
+a folder of the refresh until the changed months are written.
 """
 
 from __future__ import annotations
@@ -14,15 +18,14 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from orderlens.functions.time import month_text
-from orderlens.operators.changes import changed_keys
+from orderlens.operators.changes import changed_groups
 from orderlens.plans.reports import is_late
 from orderlens.plans.snapshot import new_version_name
 from orderlens.schema import MONEY, TS
 from orderlens.session import work_root
-from orderlens.sources.storage import location_key
+from orderlens.sources.storage import location_key, remove_tree
 from orderlens.sources.tables import MarketTables
 
-KEY = ("order_id", "order_item_id")
 SCHEMA = T.StructType(
     [
         T.StructField(name, kind)
@@ -101,9 +104,10 @@ def refresh_sales(spark: SparkSession, t: MarketTables, target: str) -> DataFram
 
     Returns each month's units before and after, and whether it was written.
     """
-    before, rows = _months(spark, target), sales_rows(t)
-    changes = changed_keys(read_sales(spark, target), rows, KEY)
-    touched = changes.select(F.explode(F.array("before", "after")).alias("row")).where("row is not null").select("row.purchase_month").distinct()
+    before, staging = _months(spark, target), f"{target}/staging/{new_version_name()}"
+    sales_rows(t).write.mode("errorifexists").parquet(staging)
+    rows = spark.read.schema(SCHEMA).parquet(staging)
+    touched = changed_groups(read_sales(spark, target), rows, "purchase_month")
     months = {r.purchase_month for r in touched.collect()}  # months are few
     after = before
     if months:
@@ -111,6 +115,7 @@ def refresh_sales(spark: SparkSession, t: MarketTables, target: str) -> DataFram
         wanted = F.col("purchase_month").isin(named) | (F.col("purchase_month").isNull() if None in months else F.lit(False))
         kept = [m for m in before if m.purchase_month not in months]
         after = _publish(spark, target, rows.where(wanted), kept)
+    remove_tree(spark, staging)
     counts = {m.purchase_month: [m.units, 0] for m in before}
     for month, units in ((m[1], m[3]) for m in after):
         counts.setdefault(month, [0, 0])[1] = units

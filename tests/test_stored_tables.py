@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens import schema
-from orderlens.operators.changes import changed_rows
+from orderlens.operators.changes import changed_groups, changed_rows
 from orderlens.plans import retention, sales_table, snapshot
 from orderlens.plans.snapshot_diff import compare_snapshots
 from orderlens.sources import storage
@@ -41,6 +41,32 @@ def test_changes_of_keyed_and_keyless_tables(spark):
     assert changes == {("a", 1, None, "removed"): 3, (None, None, None, "added"): 2}
 
 
+def test_groups_differ_by_value_place_or_repeats(spark):
+    table = lambda made: spark.createDataFrame(made, "k string, v string, w string")
+    before = table([("same", "1", None), ("same", "2", "x"), ("moved", "a", None), ("cut", "ab", "c"), ("twice", "a", "b"), ("gone", "a", "b"), (None, "a", None), ("text", "-", None)])
+    after = table([("same", "2", "x"), ("same", "1", None), ("moved", None, "a"), ("cut", "a", "bc"), *[("twice", "a", "b")] * 2, ("new", "a", "b"), (None, "b", None), ("text", None, "-")])
+    assert {r.k for r in changed_groups(before, after, "k").collect()} == {"moved", "cut", "twice", "gone", "new", None, "text"}
+    assert changed_groups(after, after, "k").count() == 0
+
+
+def test_a_refresh_joins_the_new_rows_once(spark, monkeypatch):
+    may = datetime(2018, 5, 5)
+    tables = [sales(spark, [("o", "c", "shipped", may, None, may)], [("o", 1, "p", "s", D(price))]) for price in ("1.00", "2.00")]
+    target = tempfile.mkdtemp(prefix="sales-")
+    sales_table.store_sales(spark, tables[0], target)
+    seen = []
+    publish = sales_table._publish
+
+    def seen_publish(session, folder, new_rows, kept):
+        seen.append(new_rows._jdf.queryExecution().optimizedPlan().toString())
+        return publish(session, folder, new_rows, kept)
+
+    monkeypatch.setattr(sales_table, "_publish", seen_publish)
+    assert rows(sales_table.refresh_sales(spark, tables[1], target)) == [("2018-05", 1, 1, True)]
+    assert len(seen) == 1 and "Join" not in seen[0]
+    assert storage.matching(spark, f"{target}/staging/*") == []
+
+
 def sales(spark, orders, items, **others):
     root = write_tables(
         spark,
