@@ -14,7 +14,7 @@ import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
 
-from orderlens.llm import blocks, byte_pairs, token_alignment
+from orderlens.llm import blocks, byte_pairs, piece_lattice, token_alignment
 
 SCHEMA = "doc_id long, text string, row string, token_ids string, links string"
 
@@ -140,3 +140,15 @@ def test_vocabularies_with_unordered_merges_are_refused(tmp_path):
     path.write_text(json.dumps({"added_tokens": [], "model": {"vocab": vocabulary, "merges": ["b a", "a b"]}}))
     with pytest.raises(ValueError, match="order"):
         token_alignment.load_byte_vocabulary(str(path))
+
+
+def test_remembered_units_stay_few_and_common_ones_stay(monkeypatch):
+    monkeypatch.setattr(piece_lattice, "REMEMBERED_UNITS", 8)
+    worked_out, merge = [], piece_lattice.merged
+    monkeypatch.setattr(piece_lattice, "merged", lambda unit, scores: worked_out.append(unit) or merge(unit, scores))
+    ids = piece_lattice._MergedIds(piece_lattice.Pieces(["<unk>", "a", "b", "ab"], [0.0, -2.0, -3.0, -1.0], [1, 2, 3], [], 0, True))
+    for i in range(1, 40):
+        assert list(np.frombuffer(ids["ab"], np.int32)) == [3]
+        assert list(np.frombuffer(ids["b" * i], np.int32)) == [2] * i
+        assert len(ids) + len(ids.older) <= 8
+    assert worked_out.count("ab") == 1
