@@ -173,6 +173,19 @@ def test_expired_buyers_leave_no_trace(spark, small):
     assert all(r.rows_erased == 0 for r in retention.erase_expired(store).collect())
 
 
+def test_expired_buyers_are_found_once_for_all_tables(spark, small, monkeypatch):
+    store, read, publish = snapshot.SnapshotStore(spark, tempfile.mkdtemp(prefix="erase-")), {}, snapshot.SnapshotStore.publish
+
+    def watched(self, tables):
+        read.update({name: {part for path in df.inputFiles() for part in path.split("/") if part.startswith("shop_")} for name, df in tables.items()})
+        return publish(self, tables)
+
+    monkeypatch.setattr(snapshot.SnapshotStore, "publish", watched)
+    store.load(small)
+    retention.erase_expired(store)
+    assert len(read) == 9 and all(files <= {f"{name}.parquet"} for name, files in read.items())
+
+
 def test_a_snapshot_compared_with_itself_and_with_a_later_one(spark, small):
     store = snapshot.SnapshotStore(spark, tempfile.mkdtemp(prefix="diff-"))
     store.load(small)
