@@ -9,6 +9,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
@@ -152,3 +153,20 @@ def test_remembered_units_stay_few_and_common_ones_stay(monkeypatch):
         assert list(np.frombuffer(ids["b" * i], np.int32)) == [2] * i
         assert len(ids) + len(ids.older) <= 8
     assert worked_out.count("ab") == 1
+
+
+def test_short_and_long_words_merge_alike():
+    rng = random.Random(2)
+    scores = {a + b: -float(i) for i, (a, b) in enumerate((a, b) for a in ("a", "b", "ab", "ba", "aab") for b in ("a", "b", "ab"))}
+    for word in ("", *("".join(rng.choice("abc") for _ in range(rng.randint(1, piece_lattice.SHORT_WORD))) for _ in range(500))):
+        assert piece_lattice.merged(word, scores) == piece_lattice._merged_long(word, scores)
+
+
+def test_ids_are_decoded_a_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(piece_lattice, "DECODED_IDS", 10)
+    rows = [[1] * n for n in (3, 0, 4, 9, 25, 1, 1)] + [None, [2] * 8]
+    parts = list(piece_lattice._few_ids(pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.int32()))], ["ids"]), 0))
+    assert [r for part in parts for r in part.column(0).to_pylist()] == rows
+    # Beside its longest text, a part has fewer ids than the limit.
+    sizes = [[len(r or ()) for r in part.column(0).to_pylist()] for part in parts]
+    assert len(parts) == 4 and all(sum(part) - max(part) < 10 for part in sizes)
