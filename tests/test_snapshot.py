@@ -2,6 +2,8 @@
 
 import os
 import tempfile
+from collections import Counter
+from decimal import Decimal
 
 import pytest
 
@@ -91,3 +93,25 @@ def test_changed_tables_load_without_being_stored_first(spark, small, tmp_path):
     orders = read_table(spark, small, "shop_orders").where("order_status = 'delivered'")
     report = load_snapshot(spark, MarketTables(spark, small, {"shop_orders": orders}), str(tmp_path)).collect()
     assert {r.table_name: r.rows_read for r in report}["shop_orders"] == orders.count()
+
+
+def test_rejected_rows_come_from_the_rows_set_aside(spark, tmp_path):
+    ts = schema.ORDER_PAYMENTS
+    made = lambda order, number, kind="voucher": (order, number, kind, 1, Decimal("5.00"))
+    rows = [
+        made("a", 1), made("a", 2), made("b", 1), made("b", 1), made("c", 1), made("c", 1, None), made("c", 1, None),
+        made("d", 1, "x" * 21), made("e", 1, "x" * 21), made("e", 1, "x" * 21), made(None, 1), made("f", None), made("f", None), made("g", 1, ""),
+    ]
+    source = str(tmp_path / "source")
+    spark.createDataFrame(rows, ts.struct).write.parquet(source)
+    accepted, rejected = split_table(spark.read.schema(ts.struct).parquet(source), ts, str(tmp_path / "staging"))
+    assert sorted(tuple(r)[:2] for r in accepted.collect()) == [("a", 1), ("a", 2), ("b", 1), ("g", 1)]
+    assert Counter((r.order_id, r.reason) for r in rejected.collect()) == {
+        ("c", "key_conflict"): 3, ("d", "too_long:payment_type"): 1, ("e", "too_long:payment_type"): 2, (None, "null_key"): 1, ("f", "null_key"): 2,
+    }
+    assert not [file for file in rejected.inputFiles() if "/source/" in file]
+
+
+def test_empty_keyed_table_loads_empty(spark, tmp_path):
+    accepted, rejected = split_table(spark.createDataFrame([], schema.ORDERS.struct), schema.ORDERS, str(tmp_path))
+    assert accepted.count() == rejected.count() == 0
