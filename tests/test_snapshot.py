@@ -115,3 +115,13 @@ def test_rejected_rows_come_from_the_rows_set_aside(spark, tmp_path):
 def test_empty_keyed_table_loads_empty(spark, tmp_path):
     accepted, rejected = split_table(spark.createDataFrame([], schema.ORDERS.struct), schema.ORDERS, str(tmp_path))
     assert accepted.count() == rejected.count() == 0
+
+
+@pytest.mark.parametrize("copies", [1, 3])
+def test_rows_read_are_known_without_counting_the_source(spark, small, tmp_path, monkeypatch, copies):
+    made = lambda key, state="SP": (key, "buyer", "01000", "campinas", state)
+    rows = [made("a"), *[made("b")] * copies, made("c"), made("c", "RJ"), *[made("d", "too long")] * copies, made(None), made(None)]
+    customers = spark.createDataFrame(rows, schema.CUSTOMERS.struct)
+    monkeypatch.setattr(customers, "count", lambda: pytest.fail("the source was counted"))
+    report = load_snapshot(spark, MarketTables(spark, small, {"shop_customers": customers}), str(tmp_path)).collect()
+    assert {tuple(r)[1:] for r in report if r.table_name == "shop_customers"} == {(len(rows), 2, 4 + copies)}
